@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.params import DEFAULT_CAMPAIGN
-from reachlens.plans import reports
+from reachlens.plans import analytics, reports
 from reachlens.plans.models import Warehouse
 
 
@@ -158,3 +158,109 @@ def report_channel_funnel(spark: SparkSession, root: str, campaign_id: str = DEF
 def campaign_metrics(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The official per-campaign metrics."""
     return reports.campaign_metrics(_wh(spark, root, as_of).mart_campaign_conversion)
+
+
+# analyses
+def customer_activity_summary(spark: SparkSession, root: str,
+                              as_of: str | None = None) -> DataFrame:
+    """Per customer: cards, valid spending, merchants used and campaigns reached."""
+    wh = _wh(spark, root, as_of)
+    return analytics.customer_activity_summary(wh.dim_customer, wh.transactions,
+                                               wh.mart_campaign_conversion)
+
+
+def monthly_spend_by_category(spark: SparkSession, root: str,
+                              as_of: str | None = None) -> DataFrame:
+    """Valid spending per month and merchant category."""
+    wh = _wh(spark, root, as_of)
+    return analytics.monthly_spend_by_category(wh.transactions, wh.dim_merchant)
+
+
+def installment_mix_by_month(spark: SparkSession, root: str,
+                             as_of: str | None = None) -> DataFrame:
+    """Valid purchases per month and number of instalments."""
+    return analytics.installment_mix_by_month(_wh(spark, root, as_of).stg_transactions)
+
+
+def campaign_daily_funnel(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per campaign and day: customers sent, opened and clicked."""
+    return analytics.campaign_daily_funnel(_wh(spark, root, as_of).fact_campaign_event)
+
+
+def campaign_overlap_attribution(spark: SparkSession, root: str,
+                                 as_of: str | None = None) -> DataFrame:
+    """Transactions claimed by more than one campaign."""
+    wh = _wh(spark, root, as_of)
+    return analytics.campaign_overlap_attribution(wh.campaign_audience, wh.transactions)
+
+
+def campaign_reach_overlap(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Customers shared by each pair of campaigns."""
+    return analytics.campaign_reach_overlap(_wh(spark, root, as_of).campaign_audience)
+
+
+def category_lift_during_campaign(spark: SparkSession, root: str,
+                                  campaign_id: str = DEFAULT_CAMPAIGN, days: int = 21,
+                                  as_of: str | None = None) -> DataFrame:
+    """Per category: audience spending per day during versus before one campaign."""
+    wh = _wh(spark, root, as_of)
+    return analytics.category_lift_during_campaign(wh.campaign_audience, wh.transactions,
+                                                   wh.dim_merchant, campaign_id, days)
+
+
+def top_customers_by_attributed_amount(spark: SparkSession, root: str, k: int = 10,
+                                       as_of: str | None = None) -> DataFrame:
+    """The top converted customers by attributed spend in each campaign."""
+    return analytics.top_customers_by_attributed_amount(
+        _wh(spark, root, as_of).mart_campaign_conversion, k)
+
+
+def refund_rate_by_merchant(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Approved purchases against approved refunds per known merchant."""
+    return analytics.refund_rate_by_merchant(_wh(spark, root, as_of).fact_transaction)
+
+
+def card_portfolio_by_region(spark: SparkSession, root: str,
+                             as_of: str | None = None) -> DataFrame:
+    """Cards by holder region, card type and status."""
+    wh = _wh(spark, root, as_of)
+    return analytics.card_portfolio_by_region(wh.stg_cards, wh.dim_customer)
+
+
+def retarget_unconverted_audience(spark: SparkSession, root: str,
+                                  campaign_id: str = DEFAULT_CAMPAIGN,
+                                  as_of: str | None = None) -> DataFrame:
+    """Interacting but unconverted customers of one campaign, with their last channel."""
+    wh = _wh(spark, root, as_of)
+    return analytics.retarget_unconverted_audience(wh.mart_campaign_conversion,
+                                                   wh.fact_campaign_event, wh.dim_customer,
+                                                   campaign_id)
+
+
+def organic_conversion_baseline(spark: SparkSession, root: str,
+                                campaign_id: str = DEFAULT_CAMPAIGN,
+                                as_of: str | None = None) -> DataFrame:
+    """Conversion of the reached audience against all other known customers."""
+    wh = _wh(spark, root, as_of)
+    return analytics.organic_conversion_baseline(wh.stg_campaigns, wh.dim_customer,
+                                                 wh.mart_campaign_conversion, wh.transactions,
+                                                 campaign_id)
+
+
+def time_to_first_purchase(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Hours from first message to first attributed purchase per converter."""
+    wh = _wh(spark, root, as_of)
+    return analytics.time_to_first_purchase(wh.mart_campaign_conversion, wh.transactions)
+
+
+def quarantine_invalid_transactions(spark: SparkSession, root: str,
+                                    as_of: str | None = None) -> DataFrame:
+    """Invalid staged transactions with their reasons."""
+    return analytics.quarantine_invalid_transactions(_wh(spark, root, as_of).stg_transactions)
+
+
+def campaign_period_activity(spark: SparkSession, root: str, days: int = 21,
+                             as_of: str | None = None) -> DataFrame:
+    """Valid spending of reached customers before, during and after each campaign."""
+    wh = _wh(spark, root, as_of)
+    return analytics.campaign_period_activity(wh.campaign_audience, wh.transactions, days)

@@ -11,7 +11,8 @@ Helpers inside the constants:
 * ``{trim:c}`` - strip the outer Unicode spaces (tabs are kept);
 * ``{ts:c}`` - the accepted timestamp text to TIMESTAMP, else NULL;
 * ``{date:c}`` - ``YYYY-MM-DD`` (or with '/') text to DATE, else NULL;
-* ``{as_of}`` - the run's clock as a TIMESTAMP literal.
+* ``{as_of}`` - the run's clock as a TIMESTAMP literal;
+* ``{campaign}`` - the default campaign id.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import re
 
 from reachlens.functions.columns import DATE_SHAPE, TIMESTAMP_SHAPE, UNICODE_SPACES
-from reachlens.params import PERIOD_CLOSE
+from reachlens.params import DEFAULT_CAMPAIGN, PERIOD_CLOSE
 
 _SPACES = " || ".join(f"chr({ord(ch)})" for ch in UNICODE_SPACES)
 
@@ -43,7 +44,7 @@ def _date(column: str) -> str:
 
 
 _HELPERS = {"trim": _trim, "ts": _ts, "date": _date}
-_PATTERN = re.compile(r"\{(trim|ts|date):(\w+)\}|\{as_of\}")
+_PATTERN = re.compile(r"\{(trim|ts|date):(\w+)\}|\{as_of\}|\{campaign\}")
 
 
 def expand(sql: str, as_of: str = PERIOD_CLOSE) -> str:
@@ -51,6 +52,8 @@ def expand(sql: str, as_of: str = PERIOD_CLOSE) -> str:
     def substitute(match: re.Match) -> str:
         if match.group(0) == "{as_of}":
             return f"TIMESTAMP '{as_of}'"
+        if match.group(0) == "{campaign}":
+            return DEFAULT_CAMPAIGN
         return _HELPERS[match.group(1)](match.group(2))
     return _PATTERN.sub(substitute, sql)
 
@@ -82,7 +85,7 @@ def compose(target: str, models: dict[str, tuple[str, tuple[str, ...]]],
 
 def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
     """Every model and report with reference SQL: name -> (SQL, models it reads)."""
-    from reachlens.plans import marts, staging
+    from reachlens.plans import analytics, marts, reports, staging
 
     return {
         "stg_customers": (staging.STG_CUSTOMERS_SQL, ()),
@@ -106,6 +109,49 @@ def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
                                      ("campaign_audience", "attributed_purchases")),
         "attribution_post_window": (marts.ATTRIBUTION_POST_WINDOW_SQL,
                                     ("campaign_audience", "fact_transaction")),
+        "report_conversion_summary": (reports.REPORT_CONVERSION_SUMMARY_SQL,
+                                      ("mart_campaign_conversion",)),
+        "report_conversion_by_segment": (reports.REPORT_CONVERSION_BY_SEGMENT_SQL,
+                                         ("mart_campaign_conversion", "dim_customer")),
+        "report_conversion_by_attribute": (reports.REPORT_CONVERSION_BY_ATTRIBUTE_SQL,
+                                           ("mart_campaign_conversion", "dim_customer")),
+        "report_converter_ticket": (reports.REPORT_CONVERTER_TICKET_SQL,
+                                    ("mart_campaign_conversion",)),
+        "report_top_merchants": (reports.REPORT_TOP_MERCHANTS_SQL,
+                                 ("mart_campaign_conversion", "fact_transaction", "dim_merchant")),
+        "report_channel_funnel": (reports.REPORT_CHANNEL_FUNNEL_SQL,
+                                  ("fact_campaign_event", "mart_campaign_conversion")),
+        "campaign_metrics": (reports.CAMPAIGN_METRICS_SQL, ("mart_campaign_conversion",)),
+        "customer_activity_summary": (analytics.CUSTOMER_ACTIVITY_SUMMARY_SQL,
+                                      ("dim_customer", "fact_transaction",
+                                       "mart_campaign_conversion")),
+        "monthly_spend_by_category": (analytics.MONTHLY_SPEND_BY_CATEGORY_SQL,
+                                      ("fact_transaction", "dim_merchant")),
+        "installment_mix_by_month": (analytics.INSTALLMENT_MIX_BY_MONTH_SQL, ("stg_transactions",)),
+        "campaign_daily_funnel": (analytics.CAMPAIGN_DAILY_FUNNEL_SQL, ("fact_campaign_event",)),
+        "campaign_overlap_attribution": (analytics.CAMPAIGN_OVERLAP_ATTRIBUTION_SQL,
+                                         ("campaign_audience", "fact_transaction")),
+        "campaign_reach_overlap": (analytics.CAMPAIGN_REACH_OVERLAP_SQL, ("campaign_audience",)),
+        "category_lift_during_campaign": (analytics.CATEGORY_LIFT_DURING_CAMPAIGN_SQL,
+                                          ("campaign_audience", "fact_transaction",
+                                           "dim_merchant")),
+        "top_customers_by_attributed_amount": (analytics.TOP_CUSTOMERS_BY_ATTRIBUTED_AMOUNT_SQL,
+                                               ("mart_campaign_conversion",)),
+        "refund_rate_by_merchant": (analytics.REFUND_RATE_BY_MERCHANT_SQL, ("fact_transaction",)),
+        "card_portfolio_by_region": (analytics.CARD_PORTFOLIO_BY_REGION_SQL,
+                                     ("stg_cards", "dim_customer")),
+        "retarget_unconverted_audience": (analytics.RETARGET_UNCONVERTED_AUDIENCE_SQL,
+                                          ("fact_campaign_event", "mart_campaign_conversion",
+                                           "dim_customer")),
+        "organic_conversion_baseline": (analytics.ORGANIC_CONVERSION_BASELINE_SQL,
+                                        ("stg_campaigns", "mart_campaign_conversion",
+                                         "fact_transaction", "dim_customer")),
+        "time_to_first_purchase": (analytics.TIME_TO_FIRST_PURCHASE_SQL,
+                                   ("mart_campaign_conversion", "fact_transaction")),
+        "quarantine_invalid_transactions": (analytics.QUARANTINE_INVALID_TRANSACTIONS_SQL,
+                                            ("stg_transactions",)),
+        "campaign_period_activity": (analytics.CAMPAIGN_PERIOD_ACTIVITY_SQL,
+                                     ("campaign_audience", "fact_transaction")),
     }
 
 
