@@ -9,17 +9,31 @@ setting ``reachlens.as_of`` or else the close of the reporting period, and
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.params import DEFAULT_CAMPAIGN
-from reachlens.plans import analytics, reports
-from reachlens.plans.models import Warehouse
+from reachlens.session import shared_dir
+from reachlens.sources.sinks import publish_table
+from reachlens.plans import analytics, quality, reports, warehouse
+from reachlens.plans.models import (
+    DIMENSION_TABLES, FACT_TABLES, MART_TABLES, STAGING_TABLES, Warehouse,
+)
 
 
 def _wh(spark: SparkSession, root: str, as_of: str | None) -> Warehouse:
     return Warehouse.from_path(spark, root, as_of)
 
 
+def _output(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """Where a job writes: the given folder, else a new folder in the shared checkpoint area."""
+    if out_dir:
+        return out_dir
+    return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
+
+
 # staging
 def stg_customers(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Typed, deduplicated customers."""
@@ -264,3 +278,130 @@ def campaign_period_activity(spark: SparkSession, root: str, days: int = 21,
     """Valid spending of reached customers before, during and after each campaign."""
     wh = _wh(spark, root, as_of)
     return analytics.campaign_period_activity(wh.campaign_audience, wh.transactions, days)
+
+
+# quality
+def _tables(wh: Warehouse, names) -> dict[str, DataFrame]:
+    return {name: wh.table(name) for name in names}
+
+
+CHECK_SCHEMA = ("model string, test string, column_name string, severity string, "
+                "failures bigint, status string")
+
+
+def check_suite(spark: SparkSession, root: str, as_of: str | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """The 31 declared tests over the built tables, graded PASS, WARN or ERROR.
+
+    The tables are published layer by layer and tested as stored, so each
+    test scans a table instead of recomputing its lineage.
+    """
+    result = warehouse.build_warehouse(spark, _wh(spark, root, as_of),
+                                       _output(spark, "check_suite", out_dir),
+                                       stop_on_error=False)
+    return spark.createDataFrame(result.checks, CHECK_SCHEMA)
+
+
+def build_warehouse(spark: SparkSession, root: str, as_of: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Build and test the whole warehouse; one row per published table with its rows."""
+    result = warehouse.build_warehouse(spark, _wh(spark, root, as_of),
+                                       _output(spark, "build_warehouse", out_dir))
+    return result.row_counts
+
+
+def ingest_raw_feeds(spark: SparkSession, root: str, out_dir: str | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """Land the seven feeds as raw text tables; rows and newest arrival per feed."""
+    return warehouse.ingest_raw_feeds(spark, root, _output(spark, "ingest_raw_feeds", out_dir), fmt)
+
+
+def export_partitioned_facts(spark: SparkSession, root: str, as_of: str | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Write both facts partitioned by day; rows per table and day written."""
+    return warehouse.export_partitioned_facts(_wh(spark, root, as_of),
+                                              _output(spark, "export_partitioned_facts", out_dir))
+
+
+def quarantine_and_clean(spark: SparkSession, root: str, as_of: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the clean and quarantine tables; return the quarantine as stored."""
+    _, quarantined = warehouse.split_quarantine(_wh(spark, root, as_of),
+                                                _output(spark, "quarantine", out_dir))
+    return quarantined
+
+
+def publish_campaign_metrics(spark: SparkSession, root: str, as_of: str | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Publish the per-campaign metrics as a shared table and return it as stored."""
+    metrics = reports.campaign_metrics(_wh(spark, root, as_of).mart_campaign_conversion)
+    return publish_table(metrics, _output(spark, "campaign_metrics", out_dir))
+
+
+def export_retarget_audience(spark: SparkSession, root: str, campaign_id: str = DEFAULT_CAMPAIGN,
+                             as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the follow-up list of one campaign to its own export folder."""
+    wh = _wh(spark, root, as_of)
+    listing = analytics.retarget_unconverted_audience(wh.mart_campaign_conversion,
+                                                      wh.fact_campaign_event, wh.dim_customer,
+                                                      campaign_id)
+    folder = os.path.join(_output(spark, "retarget", out_dir), f"campaign_id={campaign_id}")
+    return publish_table(listing, folder)
+
+
+def check_relationships(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Orphan keys of the three declared relationships, with their row counts."""
+    wh = _wh(spark, root, as_of)
+    tables = _tables(wh, ("fact_transaction", "fact_campaign_event", "dim_customer",
+                          "dim_merchant", "stg_campaigns"))
+    return quality.orphan_keys(tables, quality.RELATIONSHIPS)
+
+
+def check_orphans_untested(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Orphan keys of the relationships no declared test covers."""
+    wh = _wh(spark, root, as_of)
+    tables = _tables(wh, ("stg_accounts", "stg_cards", "dim_customer", "fact_campaign_event",
+                          "fact_transaction"))
+    return quality.orphan_keys(tables, quality.UNTESTED_RELATIONSHIPS)
+
+
+def check_unique_raw_keys(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Keys arriving more than once in each raw feed."""
+    return quality.check_unique_raw_keys(_wh(spark, root, as_of).sources)
+
+
+def check_not_null_keys(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Rows per raw feed whose key is NULL or blank."""
+    return quality.check_not_null_keys(_wh(spark, root, as_of).sources)
+
+
+def check_accepted_values(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Raw status and segment values outside their allowed lists."""
+    return quality.check_accepted_values(_wh(spark, root, as_of).sources)
+
+
+def check_unique_combination(spark: SparkSession, root: str,
+                             as_of: str | None = None) -> DataFrame:
+    """Repeated mart pairs and repeated raw transaction (id, time) pairs."""
+    wh = _wh(spark, root, as_of)
+    return quality.check_unique_combination(wh.mart_campaign_conversion,
+                                            wh.sources["raw_transactions"])
+
+
+def check_freshness(spark: SparkSession, root: str, warn_after_hours: float = 24,
+                    error_after_hours: float = 72, as_of: str | None = None) -> DataFrame:
+    """Age of the newest usable row of each event feed, graded."""
+    wh = _wh(spark, root, as_of)
+    return quality.check_freshness(wh.sources, wh.as_of, warn_after_hours, error_after_hours)
+
+
+def data_quality_profile(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Missing, blank, padded and distinct values of every raw text column."""
+    return quality.data_quality_profile(_wh(spark, root, as_of).sources)
+
+
+def dedup_displaced_rows(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Raw rows kept, dropped for a blank key or displaced by dedup, per feed."""
+    wh = _wh(spark, root, as_of)
+    staged = {"raw_" + name[len("stg_"):]: wh.table(name) for name in STAGING_TABLES}
+    return quality.dedup_displaced_rows(wh.sources, staged)

@@ -109,6 +109,10 @@ class Warehouse:
         """A model by name."""
         return getattr(self, name)
 
+    def substitute(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example the model as published) wherever ``name`` is read."""
+        self.__dict__[name] = df
+
 
 # The twelve tables a warehouse build publishes, in build order.
 STAGING_TABLES = ("stg_customers", "stg_accounts", "stg_cards", "stg_merchants",
