@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachlens.params import DEFAULT_CAMPAIGN
 from reachlens.session import shared_dir
 from reachlens.sources.sinks import publish_table
-from reachlens.plans import analytics, quality, reports, warehouse
+from reachlens.plans import analytics, approx, linked, propensity, quality, reports, warehouse
 from reachlens.plans.models import (
     DIMENSION_TABLES, FACT_TABLES, MART_TABLES, STAGING_TABLES, Warehouse,
 )
@@ -405,3 +405,52 @@ def dedup_displaced_rows(spark: SparkSession, root: str, as_of: str | None = Non
     wh = _wh(spark, root, as_of)
     staged = {"raw_" + name[len("stg_"):]: wh.table(name) for name in STAGING_TABLES}
     return quality.dedup_displaced_rows(wh.sources, staged)
+
+
+# approximate counts
+def approx_reach_by_channel(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Estimated distinct customers sent a message per campaign and channel."""
+    return approx.approx_reach_by_channel(_wh(spark, root, as_of).fact_campaign_event)
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, root: str,
+                                        as_of: str | None = None) -> DataFrame:
+    """Approximate amount quantiles of valid transactions per category."""
+    wh = _wh(spark, root, as_of)
+    return approx.approx_amount_quantiles_by_category(wh.transactions, wh.dim_merchant)
+
+
+def approx_heavy_hitter_merchants(spark: SparkSession, root: str,
+                                  as_of: str | None = None) -> DataFrame:
+    """Merchants taking about one percent or more of valid transactions."""
+    return approx.approx_heavy_hitter_merchants(_wh(spark, root, as_of).stg_transactions)
+
+
+def approx_daily_active_cards(spark: SparkSession, root: str,
+                              as_of: str | None = None) -> DataFrame:
+    """Estimated distinct active cards per day."""
+    return approx.approx_daily_active_cards(_wh(spark, root, as_of).stg_transactions)
+
+
+# graph and models
+def linked_customer_groups(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Customer ids linked through shared cards and accounts, grouped."""
+    wh = _wh(spark, root, as_of)
+    return linked.linked_customer_groups(wh.stg_cards, wh.stg_accounts, wh.stg_transactions)
+
+
+def conversion_propensity_model(spark: SparkSession, root: str,
+                                campaign_id: str = DEFAULT_CAMPAIGN,
+                                as_of: str | None = None) -> DataFrame:
+    """Propensity to convert for one campaign's audience, trained on earlier campaigns."""
+    wh = _wh(spark, root, as_of)
+    return propensity.conversion_propensity(wh.stg_campaigns, wh.campaign_audience,
+                                            wh.mart_campaign_conversion, wh.dim_customer,
+                                            wh.transactions, campaign_id)
+
+
+def customer_spend_segments(spark: SparkSession, root: str, k: int = 5,
+                            as_of: str | None = None) -> DataFrame:
+    """Spending segments of customers with valid spending."""
+    wh = _wh(spark, root, as_of)
+    return propensity.customer_spend_segments(wh.transactions, wh.dim_merchant, k)
