@@ -111,14 +111,10 @@ def stg_campaigns(raw: DataFrame) -> DataFrame:
     return keep_first(drop_blank_keys(typed, "campaign_id"), "campaign_id", "start_date")
 
 
-def stg_campaign_events(raw: DataFrame) -> DataFrame:
-    """One row per event id: the newest ``event_date`` (NULL last).
-
-    Event types outside sent/opened/clicked are kept and flagged; exact copies
-    of a row collapse to one.
-    """
+def type_campaign_events(raw: DataFrame) -> DataFrame:
+    """Typed, normalised campaign events, before deduplication."""
     kind = lower_clean("event_type")
-    typed = raw.select(
+    return raw.select(
         clean("event_id").alias("event_id"),
         blank_to_null(clean("campaign_id")).alias("campaign_id"),
         blank_to_null(clean("customer_id")).alias("customer_id"),
@@ -127,7 +123,16 @@ def stg_campaign_events(raw: DataFrame) -> DataFrame:
         lower_clean("channel").alias("channel"),
         in_domain(kind, EVENT_TYPES).alias("is_valid_event_type"),
     )
-    return keep_latest(drop_blank_keys(typed, "event_id"), "event_id", "event_date")
+
+
+def stg_campaign_events(raw: DataFrame) -> DataFrame:
+    """One row per event id: the newest ``event_date`` (NULL last).
+
+    Event types outside sent/opened/clicked are kept and flagged; exact copies
+    of a row collapse to one.
+    """
+    typed = drop_blank_keys(type_campaign_events(raw), "event_id")
+    return keep_latest(typed, "event_id", "event_date")
 
 
 def type_transactions(raw: DataFrame, as_of: str, installments: int = 3) -> DataFrame:
