@@ -14,9 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachlens.params import DEFAULT_CAMPAIGN
+from reachlens.params import DEFAULT_CAMPAIGN, resolve_as_of
 from reachlens.session import shared_dir
+from reachlens.sources.raw import load_sources
 from reachlens.sources.sinks import publish_table
+from reachlens.streaming import incremental
 from reachlens.plans import analytics, approx, linked, propensity, quality, reports, warehouse
 from reachlens.plans.models import (
     DIMENSION_TABLES, FACT_TABLES, MART_TABLES, STAGING_TABLES, Warehouse,
@@ -454,3 +456,38 @@ def customer_spend_segments(spark: SparkSession, root: str, k: int = 5,
     """Spending segments of customers with valid spending."""
     wh = _wh(spark, root, as_of)
     return propensity.customer_spend_segments(wh.transactions, wh.dim_merchant, k)
+
+
+# incremental maintenance
+# Arrivals from this moment on are applied one calendar day at a time.
+DEFAULT_CUTOFF = "2026-08-01 00:00:00"
+
+
+def upsert_transactions_incremental(spark: SparkSession, root: str,
+                                    cutoff: str = DEFAULT_CUTOFF, as_of: str | None = None,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Staged transactions kept current by merging each later day of arrivals."""
+    raw = load_sources(spark, root, feeds=("raw_transactions",))["raw_transactions"]
+    return incremental.upsert_by_arrival_day(
+        spark, raw, "raw_transactions", _output(spark, "upsert_transactions", out_dir),
+        resolve_as_of(spark, as_of), cutoff)
+
+
+def upsert_campaign_events_incremental(spark: SparkSession, root: str,
+                                       cutoff: str = DEFAULT_CUTOFF, as_of: str | None = None,
+                                       out_dir: str | None = None) -> DataFrame:
+    """Staged campaign events kept current by merging each later day of arrivals."""
+    raw = load_sources(spark, root, feeds=("raw_campaign_events",))["raw_campaign_events"]
+    return incremental.upsert_by_arrival_day(
+        spark, raw, "raw_campaign_events", _output(spark, "upsert_events", out_dir),
+        resolve_as_of(spark, as_of), cutoff)
+
+
+def refresh_conversion_mart_incremental(spark: SparkSession, root: str,
+                                        cutoff: str = DEFAULT_CUTOFF, as_of: str | None = None,
+                                        out_dir: str | None = None) -> DataFrame:
+    """The conversion mart refreshed day by day, rewriting only affected customers."""
+    state = incremental.refresh_by_arrival_day(
+        spark, load_sources(spark, root), _output(spark, "refresh_mart", out_dir),
+        resolve_as_of(spark, as_of), cutoff)
+    return state.mart.read()

@@ -263,3 +263,111 @@ def dedup_displaced_rows(sources: dict[str, DataFrame], staged: dict[str, DataFr
             (F.col("rows_in") - F.col("blank_key_rows") - F.col("rows_out")).alias("displaced_rows"),
             "conflicting_keys"))
     return _union(frames)
+
+
+# Reference SQL (DuckDB) stating what each check returns, written
+# independently of the Spark code; the tests compare the two.
+def _suite_sql() -> str:
+    parts = []
+    for model, key in TABLE_KEYS.items():
+        parts.append(f"SELECT '{model}' AS model, 'unique' AS test, '{key}' AS column_name, "
+                     f"'error' AS severity, (SELECT count(*) FROM (SELECT {key} FROM {model} "
+                     f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)) AS failures")
+        parts.append(f"SELECT '{model}', 'not_null', '{key}', 'error', "
+                     f"(SELECT count(*) FROM {model} WHERE {key} IS NULL)")
+    for column in MART_KEY:
+        parts.append(f"SELECT 'mart_campaign_conversion', 'not_null', '{column}', 'error', "
+                     f"(SELECT count(*) FROM mart_campaign_conversion WHERE {column} IS NULL)")
+    for model, column, values in ACCEPTED_VALUES:
+        listed = ", ".join(f"'{v}'" for v in values)
+        parts.append(f"SELECT '{model}', 'accepted_values', '{column}', 'error', "
+                     f"(SELECT count(DISTINCT {column}) FROM {model} "
+                     f"WHERE {column} NOT IN ({listed}))")
+    for child, column, parent, field in RELATIONSHIPS:
+        parts.append(f"SELECT '{child}', 'relationships', '{column}', 'warn', "
+                     f"(SELECT count(*) FROM {child} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {parent} p WHERE p.{field} = c.{column}))")
+    parts.append("SELECT 'mart_campaign_conversion', 'unique_combination', "
+                 "'campaign_id,customer_id', 'error', (SELECT count(*) FROM (SELECT 1 FROM "
+                 "mart_campaign_conversion GROUP BY campaign_id, customer_id HAVING count(*) > 1))")
+    union = "\nUNION ALL ".join(parts)
+    return (f"SELECT model, test, column_name, severity, CAST(failures AS BIGINT) AS failures, "
+            f"CASE WHEN failures = 0 THEN 'PASS' ELSE upper(severity) END AS status "
+            f"FROM (\n{union}\n)")
+
+
+CHECK_SUITE_SQL = _suite_sql()
+
+
+def _orphans_sql(relationships) -> str:
+    parts = [f"SELECT '{child}.{column}->{parent}' AS relationship, c.{column} AS child_key, "
+             f"count(*) AS n FROM {child} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+             f"(SELECT 1 FROM {parent} p WHERE p.{field} = c.{column}) GROUP BY c.{column}"
+             for child, column, parent, field in relationships]
+    return "\nUNION ALL ".join(parts)
+
+
+CHECK_RELATIONSHIPS_SQL = _orphans_sql(RELATIONSHIPS)
+CHECK_ORPHANS_UNTESTED_SQL = _orphans_sql(UNTESTED_RELATIONSHIPS)
+
+CHECK_UNIQUE_RAW_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, {{trim:{cols[0]}}} AS key_value, count(*) AS n FROM {feed} "
+    f"WHERE coalesce({{trim:{cols[0]}}}, '') <> '' GROUP BY 2 HAVING count(*) > 1"
+    for feed, cols in RAW_COLUMNS.items())
+
+CHECK_NOT_NULL_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, count(*) FILTER (WHERE {cols[0]} IS NULL) AS null_keys, "
+    f"count(*) FILTER (WHERE {cols[0]} IS NOT NULL AND {{trim:{cols[0]}}} = '') AS blank_keys "
+    f"FROM {feed}"
+    for feed, cols in RAW_COLUMNS.items())
+
+CHECK_ACCEPTED_VALUES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{column}' AS column_name, {column} AS value, count(*) AS n "
+    f"FROM {feed} WHERE {column} IS NOT NULL AND {column} NOT IN "
+    f"({', '.join(repr(v) for v in values)}) GROUP BY {column}"
+    for feed, column, values in RAW_ACCEPTED_VALUES)
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT 'mart' AS target, campaign_id AS key_1, customer_id AS key_2, count(*) AS n
+FROM mart_campaign_conversion GROUP BY 2, 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_transactions', transaction_id, transaction_date, count(*)
+FROM raw_transactions GROUP BY 2, 3 HAVING count(*) > 1
+"""
+
+CHECK_FRESHNESS_SQL = "\nUNION ALL ".join(
+    f"SELECT source, newest_at, age_hours, CASE WHEN age_hours <= 24 THEN 'PASS' "
+    f"WHEN age_hours <= 72 THEN 'WARN' ELSE 'ERROR' END AS status FROM ("
+    f"SELECT '{feed}' AS source, newest_at, "
+    f"(epoch_us({{as_of}}) - epoch_us(newest_at)) / 3600000000.0 AS age_hours FROM ("
+    f"SELECT max({{ts:{column}}}) FILTER (WHERE {{ts:{column}}} <= {{as_of}}) AS newest_at "
+    f"FROM {feed}))"
+    for feed, column in FRESHNESS_SOURCES)
+
+DATA_QUALITY_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {{trim:{c}}} = '') AS blanks, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {{trim:{c}}} <> {c}) AS padded, "
+    f"count(DISTINCT {c}) AS distinct_values FROM {feed}"
+    for feed, cols in RAW_COLUMNS.items() for c in cols if c != "ingested_at")
+
+
+def _dedup_sql() -> str:
+    parts = []
+    for feed, cols in RAW_COLUMNS.items():
+        key = cols[0]
+        staged = "stg_" + feed[len("raw_"):]
+        row = ", ".join(cols)
+        parts.append(
+            f"SELECT '{feed}' AS feed, r.rows_in, r.blank_key_rows, s.rows_out, "
+            f"r.rows_in - r.blank_key_rows - s.rows_out AS displaced_rows, k.conflicting_keys FROM "
+            f"(SELECT count(*) AS rows_in, count(*) FILTER (WHERE coalesce({{trim:{key}}}, '') = '') "
+            f"AS blank_key_rows FROM {feed}) r, (SELECT count(*) AS rows_out FROM {staged}) s, "
+            f"(SELECT count(*) AS conflicting_keys FROM (SELECT {{trim:{key}}} AS k FROM {feed} "
+            f"WHERE coalesce({{trim:{key}}}, '') <> '' GROUP BY 1 "
+            f"HAVING count(DISTINCT ROW({row})) > 1)) k")
+    return "\nUNION ALL ".join(parts)
+
+
+DEDUP_DISPLACED_ROWS_SQL = _dedup_sql()

@@ -83,9 +83,15 @@ def compose(target: str, models: dict[str, tuple[str, tuple[str, ...]]],
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
+_STAGING = ("stg_customers", "stg_accounts", "stg_cards", "stg_merchants", "stg_campaigns",
+            "stg_campaign_events", "stg_transactions")
+_ALL_TABLES = _STAGING + ("dim_customer", "dim_merchant", "fact_transaction",
+                          "fact_campaign_event", "mart_campaign_conversion")
+
+
 def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
     """Every model and report with reference SQL: name -> (SQL, models it reads)."""
-    from reachlens.plans import analytics, marts, reports, staging
+    from reachlens.plans import analytics, marts, quality, reports, staging, warehouse
 
     return {
         "stg_customers": (staging.STG_CUSTOMERS_SQL, ()),
@@ -152,6 +158,25 @@ def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
                                             ("stg_transactions",)),
         "campaign_period_activity": (analytics.CAMPAIGN_PERIOD_ACTIVITY_SQL,
                                      ("campaign_audience", "fact_transaction")),
+        "check_suite": (quality.CHECK_SUITE_SQL, _ALL_TABLES),
+        "check_relationships": (quality.CHECK_RELATIONSHIPS_SQL,
+                                ("fact_transaction", "fact_campaign_event", "dim_customer",
+                                 "dim_merchant", "stg_campaigns")),
+        "check_orphans_untested": (quality.CHECK_ORPHANS_UNTESTED_SQL,
+                                   ("stg_accounts", "stg_cards", "dim_customer",
+                                    "fact_campaign_event", "fact_transaction")),
+        "check_unique_raw_keys": (quality.CHECK_UNIQUE_RAW_KEYS_SQL, ()),
+        "check_not_null_keys": (quality.CHECK_NOT_NULL_KEYS_SQL, ()),
+        "check_accepted_values": (quality.CHECK_ACCEPTED_VALUES_SQL, ()),
+        "check_unique_combination": (quality.CHECK_UNIQUE_COMBINATION_SQL,
+                                     ("mart_campaign_conversion",)),
+        "check_freshness": (quality.CHECK_FRESHNESS_SQL, ()),
+        "data_quality_profile": (quality.DATA_QUALITY_PROFILE_SQL, ()),
+        "dedup_displaced_rows": (quality.DEDUP_DISPLACED_ROWS_SQL, _STAGING),
+        "build_warehouse": (warehouse.BUILD_WAREHOUSE_SQL, _ALL_TABLES),
+        "ingest_raw_feeds": (warehouse.INGEST_RAW_FEEDS_SQL, ()),
+        "export_partitioned_facts": (warehouse.EXPORT_PARTITIONED_FACTS_SQL,
+                                     ("fact_transaction", "fact_campaign_event")),
     }
 
 

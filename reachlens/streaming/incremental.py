@@ -56,7 +56,7 @@ class StagedFeed:
     """A staged feed kept current by merging batches under the staging winner rule."""
 
     def __init__(self, spark: SparkSession, folder: str, feed: str, as_of: str,
-                 buckets: int = 64):
+                 buckets: int = 16):
         key, ts = STAGED_FEEDS[feed]
         self.feed = feed
         self.as_of = as_of
@@ -104,7 +104,7 @@ def arrived_before(raw: DataFrame, cutoff: str) -> DataFrame:
 
 
 def upsert_by_arrival_day(spark: SparkSession, raw: DataFrame, feed: str, folder: str,
-                          as_of: str, cutoff: str, buckets: int = 64) -> DataFrame:
+                          as_of: str, cutoff: str, buckets: int = 16) -> DataFrame:
     """Load rows that arrived before ``cutoff``, then merge each later day of arrivals.
 
     Returns the maintained table, which equals staging over the whole feed.
@@ -145,7 +145,7 @@ class ConversionState:
     """
 
     def __init__(self, spark: SparkSession, folder: str, sources: dict[str, DataFrame],
-                 as_of: str, buckets: int = 64):
+                 as_of: str, buckets: int = 16):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
@@ -164,7 +164,7 @@ class ConversionState:
                                  ["campaign_id", "customer_id"], [F.asc("batch_id")],
                                  bucket_by=["customer_id"], buckets=buckets)
 
-    def _affected(self, staged_events: DataFrame, staged_txns: DataFrame, batch_id: int) -> DataFrame:
+    def affected_customers(self, staged_events: DataFrame, staged_txns: DataFrame, batch_id: int) -> DataFrame:
         """Customers whose mart rows a batch can change, persisted once per batch."""
         path = os.path.join(self.folder, "affected", f"batch_id={batch_id}")
         try:
@@ -192,7 +192,7 @@ class ConversionState:
         staged_events = self.events.stage(raw_events if raw_events is not None else empty_events)
         staged_txns = self.transactions.stage(
             raw_transactions if raw_transactions is not None else empty_txns)
-        affected = self._affected(staged_events, staged_txns, batch_id)
+        affected = self.affected_customers(staged_events, staged_txns, batch_id)
         rows = self.mart_rows(self.events.current_for(staged_events, affected),
                               self.transactions.current_for(staged_txns, affected))
         if not self.alerts.applied(batch_id):
@@ -209,7 +209,7 @@ class ConversionState:
 
 
 def refresh_by_arrival_day(spark: SparkSession, sources: dict[str, DataFrame], folder: str,
-                           as_of: str, cutoff: str, buckets: int = 64) -> ConversionState:
+                           as_of: str, cutoff: str, buckets: int = 16) -> ConversionState:
     """Build the mart from rows that arrived before ``cutoff``, then apply each later day."""
     state = ConversionState(spark, folder, sources, as_of, buckets)
     events, txns = sources["raw_campaign_events"], sources["raw_transactions"]
@@ -236,7 +236,7 @@ class HourlyVolume:
     counts twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, as_of: str, buckets: int = 16):
         self.transactions = StagedFeed(spark, folder, "raw_transactions", as_of, buckets)
         self.hours = KeyedTable(spark, os.path.join(folder, "hourly_volume"), HOURLY_SCHEMA,
                                 ["hour_start"], buckets=buckets)
