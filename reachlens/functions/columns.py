@@ -87,11 +87,9 @@ def safe_timestamp(c: ColumnOrName) -> Column:
     Impossible dates such as month 13 or 0000-00-00 also give NULL, because
     the final conversion is a ``try_cast``.
     """
-    text = F.regexp_replace(clean(c), "/", "-")
-    day = F.regexp_extract(text, TIMESTAMP_SHAPE, 1)
-    clock = F.regexp_extract(text, TIMESTAMP_SHAPE, 2)
-    canonical = F.concat_ws(" ", day, blank_to_null(clock))
-    return F.when(text.rlike(TIMESTAMP_SHAPE), canonical.try_cast("timestamp_ntz"))
+    text = F.translate(clean(c), "/", "-")
+    canonical = F.regexp_replace(text, TIMESTAMP_SHAPE, "$1 $2")
+    return F.when(text.rlike(TIMESTAMP_SHAPE), F.trim(canonical).try_cast("timestamp_ntz"))
 
 
 def safe_date_from_timestamp(c: ColumnOrName) -> Column:
@@ -101,7 +99,7 @@ def safe_date_from_timestamp(c: ColumnOrName) -> Column:
 
 def safe_date(c: ColumnOrName) -> Column:
     """Plain ``YYYY-MM-DD`` (or ``YYYY/MM/DD``) text to a date, else NULL."""
-    text = F.regexp_replace(clean(c), "/", "-")
+    text = F.translate(clean(c), "/", "-")
     return F.when(text.rlike(DATE_SHAPE), text.try_cast("date"))
 
 

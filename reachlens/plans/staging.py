@@ -34,10 +34,9 @@ UNKNOWN = "unknown"
 
 def stg_customers(raw: DataFrame, as_of: str) -> DataFrame:
     """One row per customer id: the newest ``created_at`` (NULL last)."""
-    created = safe_timestamp("created_at")
-    typed = raw.select(
+    parsed = raw.select(
         clean("customer_id").alias("customer_id"),
-        created.alias("created_at"),
+        safe_timestamp("created_at").alias("created_at"),
         safe_date_from_timestamp("birth_date").alias("birth_date"),
         map_domain(upper_clean("gender"), GENDERS, "U").alias("gender"),
         clean("region").alias("region"),
@@ -45,8 +44,8 @@ def stg_customers(raw: DataFrame, as_of: str) -> DataFrame:
         map_domain(lower_clean("customer_status"), CUSTOMER_STATUSES, UNKNOWN).alias("customer_status"),
         map_domain(lower_clean("risk_segment"), RISK_SEGMENTS, UNKNOWN).alias("risk_segment"),
         fill_default(clean("income_range"), UNKNOWN).alias("income_range"),
-        is_future(created, as_of).alias("is_future_created"),
     )
+    typed = parsed.withColumn("is_future_created", is_future("created_at", as_of))
     return keep_latest(drop_blank_keys(typed, "customer_id"), "customer_id", "created_at")
 
 
@@ -97,32 +96,29 @@ def stg_merchants(raw: DataFrame) -> DataFrame:
 
 def stg_campaigns(raw: DataFrame) -> DataFrame:
     """One row per campaign id: the earliest ``start_date`` (NULL last)."""
-    start = safe_date("start_date")
-    end = safe_date("end_date")
-    typed = raw.select(
+    parsed = raw.select(
         clean("campaign_id").alias("campaign_id"),
         clean("campaign_name").alias("campaign_name"),
-        start.alias("start_date"),
-        end.alias("end_date"),
+        safe_date("start_date").alias("start_date"),
+        safe_date("end_date").alias("end_date"),
         lower_clean("campaign_type").alias("campaign_type"),
         lower_clean("target_product").alias("target_product"),
-        valid_range(start, end).alias("is_valid_date_range"),
     )
+    typed = parsed.withColumn("is_valid_date_range", valid_range("start_date", "end_date"))
     return keep_first(drop_blank_keys(typed, "campaign_id"), "campaign_id", "start_date")
 
 
 def type_campaign_events(raw: DataFrame) -> DataFrame:
     """Typed, normalised campaign events, before deduplication."""
-    kind = lower_clean("event_type")
-    return raw.select(
+    parsed = raw.select(
         clean("event_id").alias("event_id"),
         blank_to_null(clean("campaign_id")).alias("campaign_id"),
         blank_to_null(clean("customer_id")).alias("customer_id"),
         safe_timestamp("event_date").alias("event_date"),
-        kind.alias("event_type"),
+        lower_clean("event_type").alias("event_type"),
         lower_clean("channel").alias("channel"),
-        in_domain(kind, EVENT_TYPES).alias("is_valid_event_type"),
     )
+    return parsed.withColumn("is_valid_event_type", in_domain("event_type", EVENT_TYPES))
 
 
 def stg_campaign_events(raw: DataFrame) -> DataFrame:
@@ -136,29 +132,34 @@ def stg_campaign_events(raw: DataFrame) -> DataFrame:
 
 
 def type_transactions(raw: DataFrame, as_of: str, installments: int = 3) -> DataFrame:
-    """Typed, normalised transactions with their flags, before deduplication."""
-    when = safe_timestamp("transaction_date")
-    amount = safe_decimal("amount")
-    status = map_domain(lower_clean("transaction_status"), TRANSACTION_STATUSES, UNKNOWN)
-    kind = map_domain(lower_clean("transaction_type"), TRANSACTION_TYPES, UNKNOWN)
-    n_installments = safe_integer("installments")
-    bad_amount = invalid_amount(amount)
-    bad_date = invalid_date(when, as_of)
-    return raw.select(
+    """Typed, normalised transactions with their flags, before deduplication.
+
+    Parsing and flagging are two projections: every text value is parsed
+    once, and the flags then read the parsed columns instead of parsing again.
+    """
+    parsed = raw.select(
         clean("transaction_id").alias("transaction_id"),
         blank_to_null(clean("customer_id")).alias("customer_id"),
         blank_to_null(clean("card_id")).alias("card_id"),
         blank_to_null(clean("merchant_id")).alias("merchant_id"),
-        when.alias("transaction_date"),
-        amount.alias("amount"),
+        safe_timestamp("transaction_date").alias("transaction_date"),
+        safe_decimal("amount").alias("amount"),
         fill_default(upper_clean("currency"), DEFAULT_CURRENCY).alias("currency"),
-        n_installments.alias("installments"),
-        status.alias("transaction_status"),
-        kind.alias("transaction_type"),
+        safe_integer("installments").alias("installments"),
+        map_domain(lower_clean("transaction_status"), TRANSACTION_STATUSES, UNKNOWN)
+        .alias("transaction_status"),
+        map_domain(lower_clean("transaction_type"), TRANSACTION_TYPES, UNKNOWN)
+        .alias("transaction_type"),
+    )
+    bad_amount = invalid_amount("amount")
+    bad_date = invalid_date("transaction_date", as_of)
+    return parsed.select(
+        "*",
         bad_amount.alias("is_invalid_amount"),
         bad_date.alias("is_invalid_date"),
-        has_installments(n_installments, installments).alias("is_3_installments"),
-        valid_transaction(status, kind, bad_amount, bad_date).alias("is_valid_transaction"),
+        has_installments("installments", installments).alias("is_3_installments"),
+        valid_transaction("transaction_status", "transaction_type", bad_amount, bad_date)
+        .alias("is_valid_transaction"),
     )
 
 

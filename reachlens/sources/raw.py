@@ -77,6 +77,24 @@ def read_raw(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") ->
     return conform(df, feed)
 
 
+def spread(df: DataFrame, feed: str) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Parsing and typing the text columns is the CPU-heavy part of staging; a
+    feed landed as one large file (one Parquet row group) would otherwise be
+    parsed by a single task.  The rows are hashed on the feed's trimmed key,
+    which is also how staging deduplicates, so Spark keeps that partitioning
+    through the typing projection and the dedup needs no second shuffle.
+    Scans that already have enough splits, as on a cluster reading many
+    files, are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        from reachlens.functions.columns import clean
+        return df.repartition(cores, clean(RAW_COLUMNS[feed][0]))
+    return df
+
+
 def feed_path(root: str, feed: str, fmt: str = "parquet") -> str:
     """Location of a feed under one root: ``<root>/<feed>.<fmt>``."""
     if fmt == "table":
@@ -87,4 +105,5 @@ def feed_path(root: str, feed: str, fmt: str = "parquet") -> str:
 def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
                  feeds: tuple[str, ...] = FEEDS) -> dict[str, DataFrame]:
     """All feeds named from one location pattern, as conformed text frames."""
-    return {feed: read_raw(spark, feed_path(root, feed, fmt), feed, fmt) for feed in feeds}
+    return {feed: spread(read_raw(spark, feed_path(root, feed, fmt), feed, fmt), feed)
+            for feed in feeds}
