@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reachlens.functions.columns import rate_pct
 from reachlens.operators.frames import keep_top, rank_within
-from reachlens.plans.marts import AMOUNT_SUM, attributed_transactions, campaign_lookup
+from reachlens.plans.marts import AMOUNT_SUM, attributed_transactions
 from reachlens.plans.reports import for_campaign
 
 
@@ -218,34 +218,33 @@ def organic_conversion_baseline(campaigns: DataFrame, customers: DataFrame, mart
                                 transactions: DataFrame, campaign_id: str) -> DataFrame:
     """Conversion of reached customers against all other known customers.
 
-    Only a campaign with a valid date range gives rows.  Both groups are
-    measured in one aggregation and stacked into two rows.
+    Only a campaign with a valid date range gives rows.  The campaign's
+    bounds enter as scalar subqueries (one row at most, since staged
+    campaign ids are unique), and both groups are measured in one
+    aggregation, then stacked into two rows.
     """
-    window = campaign_lookup(campaigns.filter(F.col("is_valid_date_range")
-                                              & (F.col("campaign_id") == F.lit(campaign_id)))
-                             .select("campaign_id", "start_date", "end_date"))
+    window = campaigns.filter(F.col("is_valid_date_range")
+                              & (F.col("campaign_id") == F.lit(campaign_id)))
+    start = window.select("start_date").scalar()
+    end = window.select("end_date").scalar()
     reached = (for_campaign(mart, campaign_id).select("customer_id").distinct()
                .withColumn("_reached", F.lit(True)))
     day = F.col("transaction_day")
     buyers = (transactions.filter(F.col("is_valid_transaction") & F.col("is_3_installments")
-                                  & F.col("customer_id").isNotNull())
-              .withColumn("campaign_id", F.lit(campaign_id))
-              .join(window, "campaign_id")
-              .filter((day >= F.col("start_date")) & (day <= F.col("end_date")))
+                                  & F.col("customer_id").isNotNull()
+                                  & (day >= start) & (day <= end))
               .select("customer_id").distinct()
               .withColumn("_converted", F.lit(True)))
     population = (customers.select("customer_id")
-                  .withColumn("campaign_id", F.lit(campaign_id))
-                  .join(window.select("campaign_id"), "campaign_id")
                   .join(reached, "customer_id", "left")
                   .join(buyers, "customer_id", "left"))
     r = F.coalesce("_reached", F.lit(False))
     c = F.coalesce("_converted", F.lit(False))
-    totals = population.groupBy("campaign_id").agg(
+    totals = population.groupBy(start.isNotNull().alias("_valid")).agg(
         F.count(F.when(r, 1)).alias("r_customers"),
         F.count(F.when(r & c, 1)).alias("r_converted"),
         F.count(F.when(~r, 1)).alias("n_customers"),
-        F.count(F.when(~r & c, 1)).alias("n_converted"))
+        F.count(F.when(~r & c, 1)).alias("n_converted")).filter(F.col("_valid"))
     stacked = totals.selectExpr(
         "stack(2, 'reached', r_customers, r_converted, "
         "'not_reached', n_customers, n_converted) AS (audience, customers, converted)")

@@ -256,9 +256,11 @@ def dedup_displaced_rows(sources: dict[str, DataFrame], staged: dict[str, DataFr
              .alias("blank_key_rows"),
             F.count(F.when(~F.col("blank") & F.col("conflicting"), 1)).alias("conflicting_keys"),
         ).withColumn("feed", F.lit(feed))
-        rows_out = (staged[feed].agg(F.count(F.lit(1)).alias("rows_out"))
-                    .withColumn("feed", F.lit(feed)))
-        frames.append(raw_counts.join(rows_out, "feed").select(
+        rows_out = staged[feed].agg(F.count(F.lit(1)).alias("rows_out")).withColumn("feed", F.lit(feed))
+        combined = raw_counts.unionByName(rows_out, allowMissingColumns=True).groupBy("feed").agg(
+            *[F.max(c).alias(c) for c in ("rows_in", "blank_key_rows", "rows_out",
+                                          "conflicting_keys")])
+        frames.append(combined.select(
             "feed", "rows_in", "blank_key_rows", "rows_out",
             (F.col("rows_in") - F.col("blank_key_rows") - F.col("rows_out")).alias("displaced_rows"),
             "conflicting_keys"))
