@@ -165,15 +165,43 @@ def attributed_transactions(audience: DataFrame, transactions: DataFrame,
     return pairs.join(txns, condition, "inner").drop("_aud_customer")
 
 
-def attributed_purchases(audience: DataFrame, transactions: DataFrame,
-                         post_days: int = 0) -> DataFrame:
-    """Per audience pair with at least one qualifying purchase: count and exact sum."""
-    return (attributed_transactions(audience, transactions, post_days)
+def campaign_days(campaigns: DataFrame, post_days: int = 0) -> DataFrame:
+    """One row per valid campaign and calendar day of its attribution window.
+
+    The window is [start_date, end_date + post_days].  The campaign list is
+    a fixed, hand-maintained table, so this expansion is bounded by the
+    table's own date ranges, not by the size of the feeds.
+    """
+    valid = campaigns.filter(F.col("is_valid_date_range"))
+    last = F.col("end_date") if post_days == 0 else F.date_add(F.col("end_date"), post_days)
+    return valid.select("campaign_id",
+                        F.explode(F.sequence(F.col("start_date"), last)).alias("transaction_day"))
+
+
+def purchases_by_pair(campaigns: DataFrame, transactions: DataFrame,
+                      post_days: int = 0) -> DataFrame:
+    """Count and exact sum of qualifying purchases per (campaign, customer) in the window.
+
+    Purchases meet the campaign days in a broadcast hash join on the day, so
+    transactions are never shuffled; they are then reduced per pair with a
+    map-side partial aggregate, which also absorbs a customer holding a large
+    share of all purchases.  Pairs outside a campaign's audience are dropped
+    when this is joined to the audience.
+    """
+    days = campaign_lookup(campaign_days(campaigns, post_days))
+    return (qualifying_purchases(transactions)
+            .join(days, "transaction_day", "inner")
             .groupBy("campaign_id", "customer_id")
             .agg(F.count(F.lit(1)).alias("num_txn"),
                  F.sum("amount").cast(AMOUNT_SUM).alias("amount")))
 
 
+def attributed_purchases(audience: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per audience pair with at least one qualifying purchase: count and exact sum."""
+    return purchases.join(audience.select("campaign_id", "customer_id"),
+                          ["campaign_id", "customer_id"], "inner")
+
+
 def conversion_mart(audience: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per audience pair; conversion and measures from the purchases."""
     joined = audience.join(purchases, ["campaign_id", "customer_id"], "left")
@@ -202,8 +230,7 @@ def mart_campaign_conversion(campaigns: DataFrame, fact_events: DataFrame,
     past each campaign's end without changing the audience.
     """
     audience = campaign_audience(campaign_engagement(fact_events), campaigns)
-    purchases = attributed_purchases(audience, transactions, post_days)
-    return conversion_mart(audience, purchases)
+    return conversion_mart(audience, purchases_by_pair(campaigns, transactions, post_days))
 
 
 # Reference SQL (DuckDB) stating what each model returns, written

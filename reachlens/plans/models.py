@@ -92,17 +92,21 @@ class Warehouse:
     def campaign_audience(self) -> DataFrame:
         return marts.campaign_audience(self.campaign_engagement, self.stg_campaigns)
 
+    @cached_property
+    def purchases_by_pair(self) -> DataFrame:
+        return marts.purchases_by_pair(self.stg_campaigns, self.transactions)
+
     @cached_property
     def attributed_purchases(self) -> DataFrame:
-        return marts.attributed_purchases(self.campaign_audience, self.transactions)
+        return marts.attributed_purchases(self.campaign_audience, self.purchases_by_pair)
 
     @cached_property
     def mart_campaign_conversion(self) -> DataFrame:
-        return marts.conversion_mart(self.campaign_audience, self.attributed_purchases)
+        return marts.conversion_mart(self.campaign_audience, self.purchases_by_pair)
 
     def mart_with_post_window(self, post_days: int) -> DataFrame:
         """The mart with attribution extended ``post_days`` past each campaign's end."""
-        purchases = marts.attributed_purchases(self.campaign_audience, self.transactions, post_days)
+        purchases = marts.purchases_by_pair(self.stg_campaigns, self.transactions, post_days)
         return marts.conversion_mart(self.campaign_audience, purchases)
 
     def table(self, name: str) -> DataFrame:
