@@ -51,6 +51,7 @@ def test_counts_are_added_once_per_batch(spark):
     table.add_counts(delta, ["n"], 1)
     # Simulate a failure after the rows were written but before the commit was logged.
     table.log_path = table.log_path + "_lost"
+    table._committed = None
     table.add_counts(delta, ["n"], 1)
     table.add_counts(spark.createDataFrame([("b", -1)], "k string, n long"), ["n"], 2)
     assert {tuple(r) for r in table.read_nonzero("n").collect()} == {("a", 2)}
