@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.functions.columns import in_window, year_diff, as_of_literal
-from reachlens.operators.frames import count_children, flag_exists
+from reachlens.operators.frames import count_children, existence_flags, flag_exists
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id", "customer_status", "risk_segment", "income_range", "gender", "region",
@@ -86,10 +86,11 @@ def transactions_with_day(transactions: DataFrame) -> DataFrame:
 def fact_transaction(transactions: DataFrame, customers: DataFrame, merchants: DataFrame,
                      cards: DataFrame) -> DataFrame:
     """Every staged transaction with its day and three existence flags; none dropped."""
-    fact = transactions_with_day(transactions)
-    fact = flag_exists(fact, customers, "customer_id", "customer_exists")
-    fact = flag_exists(fact, merchants, "merchant_id", "merchant_exists")
-    fact = flag_exists(fact, cards, "card_id", "card_exists")
+    fact = existence_flags(transactions_with_day(transactions), "transaction_id", [
+        ("customer_id", customers, "customer_id", "customer_exists"),
+        ("merchant_id", merchants, "merchant_id", "merchant_exists"),
+        ("card_id", cards, "card_id", "card_exists"),
+    ])
     return fact.select(FACT_TRANSACTION_COLUMNS)
 
 
