@@ -67,24 +67,6 @@ def flag_exists(df: DataFrame, parent: DataFrame, key: str, flag: str,
     return joined.drop("_parent_key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def existence_flags(df: DataFrame, row_id: str,
-                    checks: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
-    """Add several existence flags while the wide rows stay where they are.
-
-    ``checks`` holds (column, parent, parent key, flag).  The lookups run on
-    a narrow projection of (row id, foreign keys); only that projection is
-    shuffled to meet each parent, and the finished flags are joined back on
-    ``row_id``, which must be unique in ``df``.  When ``df`` is already
-    partitioned by ``row_id`` (as a deduplicated table is), the wide rows
-    are not shuffled again.
-    """
-    narrow = df.select(row_id, *[column for column, _, _, _ in checks])
-    for column, parent, parent_key, flag in checks:
-        narrow = flag_exists(narrow, parent, column, flag, parent_key)
-    flags = narrow.select(row_id, *[flag for _, _, _, flag in checks])
-    return df.join(flags, row_id, "left")
-
-
 def count_children(parent: DataFrame, child: DataFrame, key: str, child_id: str,
                    name: str) -> DataFrame:
     """Add ``name``: distinct children per parent key, 0 when none.
