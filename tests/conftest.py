@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import decimal
 import os
 import sys
 
@@ -25,22 +24,3 @@ def spark():
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return str(value.normalize())
-    if isinstance(value, list):
-        return tuple(normalise(v) for v in value)
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is None, str(v)) for v in row)
-
-
-def as_bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples (an order-insensitive bag)."""
-    return sorted((tuple(normalise(v) for v in row) for row in rows), key=_sort_key)
