@@ -154,15 +154,20 @@ def attributed_transactions(audience: DataFrame, transactions: DataFrame,
     The window is [start_date, end_date + post_days], whole days inclusive.
     The purchase need not follow the message; one transaction counts for
     every overlapping campaign that reached its customer.
+
+    The audience's campaign windows (one row per campaign, bounded by the
+    fixed campaign list) are expanded into days and broadcast, so only
+    purchases dated inside some window are shuffled to meet the audience
+    pairs; for a one-campaign audience that is just that campaign's dates.
     """
-    pairs = audience.select("campaign_id", F.col("customer_id").alias("_aud_customer"),
-                            "start_date", "end_date")
-    txns = qualifying_purchases(transactions)
-    end = F.col("end_date") if post_days == 0 else F.date_add(F.col("end_date"), post_days)
-    condition = ((pairs["_aud_customer"] == txns["customer_id"])
-                 & (txns["transaction_day"] >= pairs["start_date"])
-                 & (txns["transaction_day"] <= end))
-    return pairs.join(txns, condition, "inner").drop("_aud_customer")
+    windows = audience.select("campaign_id", "start_date", "end_date").distinct()
+    last = F.col("end_date") if post_days == 0 else F.date_add(F.col("end_date"), post_days)
+    days = campaign_lookup(windows.select(
+        "campaign_id", "start_date", "end_date",
+        F.explode(F.sequence(F.col("start_date"), last)).alias("transaction_day")))
+    candidates = qualifying_purchases(transactions).join(days, "transaction_day", "inner")
+    pairs = audience.select("campaign_id", "customer_id")
+    return candidates.join(pairs, ["campaign_id", "customer_id"], "inner")
 
 
 def campaign_days(campaigns: DataFrame, post_days: int = 0) -> DataFrame:
