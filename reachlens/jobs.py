@@ -203,6 +203,13 @@ def campaign_daily_funnel(spark: SparkSession, root: str, as_of: str | None = No
     return analytics.campaign_daily_funnel(_wh(spark, root, as_of).fact_campaign_event)
 
 
+def campaign_daily_attribution(spark: SparkSession, root: str,
+                               as_of: str | None = None) -> DataFrame:
+    """Attributed purchases and converting customers per campaign and day."""
+    wh = _wh(spark, root, as_of)
+    return analytics.campaign_daily_attribution(wh.campaign_audience, wh.transactions)
+
+
 def campaign_overlap_attribution(spark: SparkSession, root: str,
                                  as_of: str | None = None) -> DataFrame:
     """Transactions claimed by more than one campaign."""

@@ -95,6 +95,19 @@ def campaign_daily_funnel(fact_events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_clicked"), 1)).alias("clicked"))
 
 
+def campaign_daily_attribution(audience: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per campaign and day of its window: attributed purchases and converting customers.
+
+    The daily curve of a campaign's attributed three-instalment spend shows
+    how conversion builds up while a campaign runs.
+    """
+    claims = attributed_transactions(audience, transactions)
+    return claims.groupBy("campaign_id", "transaction_day").agg(
+        F.count(F.lit(1)).alias("num_txn"),
+        _exact_sum("amount").alias("amount"),
+        F.count_distinct("customer_id").alias("customers"))
+
+
 def campaign_overlap_attribution(audience: DataFrame, transactions: DataFrame) -> DataFrame:
     """Transactions claimed as a conversion by two or more campaigns.
 
@@ -375,6 +388,16 @@ WHERE campaign_exists AND customer_exists AND event_day IS NOT NULL
 GROUP BY campaign_id, event_day
 """
 
+CAMPAIGN_DAILY_ATTRIBUTION_SQL = """
+SELECT a.campaign_id, t.transaction_day, count(*) AS num_txn,
+       CAST(sum(t.amount) AS DECIMAL(38, 2)) AS amount, count(DISTINCT t.customer_id) AS customers
+FROM campaign_audience a
+JOIN fact_transaction t
+  ON t.customer_id = a.customer_id AND t.is_valid_transaction AND t.is_3_installments
+ AND t.transaction_day BETWEEN a.start_date AND a.end_date
+GROUP BY a.campaign_id, t.transaction_day
+"""
+
 CAMPAIGN_OVERLAP_ATTRIBUTION_SQL = """
 SELECT t.transaction_id, count(DISTINCT a.campaign_id) AS num_campaigns,
        list_sort(list_distinct(list(a.campaign_id))) AS campaigns, any_value(t.amount) AS amount

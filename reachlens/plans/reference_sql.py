@@ -135,6 +135,8 @@ def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
                                       ("fact_transaction", "dim_merchant")),
         "installment_mix_by_month": (analytics.INSTALLMENT_MIX_BY_MONTH_SQL, ("stg_transactions",)),
         "campaign_daily_funnel": (analytics.CAMPAIGN_DAILY_FUNNEL_SQL, ("fact_campaign_event",)),
+        "campaign_daily_attribution": (analytics.CAMPAIGN_DAILY_ATTRIBUTION_SQL,
+                                       ("campaign_audience", "fact_transaction")),
         "campaign_overlap_attribution": (analytics.CAMPAIGN_OVERLAP_ATTRIBUTION_SQL,
                                          ("campaign_audience", "fact_transaction")),
         "campaign_reach_overlap": (analytics.CAMPAIGN_REACH_OVERLAP_SQL, ("campaign_audience",)),
