@@ -8,19 +8,20 @@ prunes the columns and joins a query does not use.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.params import resolve_as_of
 from reachlens.plans import marts, staging
-from reachlens.sources.raw import FEEDS, load_sources
+from reachlens.sources.raw import Feeds
 
 
 class Warehouse:
     """Models over one set of raw feeds and one clock."""
 
-    def __init__(self, sources: dict[str, DataFrame], as_of: str):
+    def __init__(self, sources: Mapping[str, DataFrame], as_of: str):
         self.sources = sources
         self.as_of = as_of
 
@@ -28,7 +29,7 @@ class Warehouse:
     def from_path(cls, spark: SparkSession, root: str, as_of: str | None = None,
                   fmt: str = "parquet") -> "Warehouse":
         """Read the feeds named ``raw_*`` under ``root`` (a folder, or a database for tables)."""
-        return cls(load_sources(spark, root, fmt, FEEDS), resolve_as_of(spark, as_of))
+        return cls(Feeds(spark, root, fmt), resolve_as_of(spark, as_of))
 
     # staging
     @cached_property

@@ -9,6 +9,7 @@ event feeds also carry the loader's ``ingested_at`` timestamp.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,3 +108,30 @@ def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
     """All feeds named from one location pattern, as conformed text frames."""
     return {feed: spread(read_raw(spark, feed_path(root, feed, fmt), feed, fmt), feed)
             for feed in feeds}
+
+
+class Feeds(Mapping):
+    """The feeds under one location, each opened the first time a model reads it.
+
+    A job that needs one feed never lists or reads the footers of the others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 feeds: tuple[str, ...] = FEEDS):
+        self._spark, self._root, self._fmt = spark, root, fmt
+        self._names = tuple(feeds)
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        if feed not in self._names:
+            raise KeyError(feed)
+        if feed not in self._opened:
+            raw = read_raw(self._spark, feed_path(self._root, feed, self._fmt), feed, self._fmt)
+            self._opened[feed] = spread(raw, feed)
+        return self._opened[feed]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
