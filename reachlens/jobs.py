@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachlens.params import DEFAULT_CAMPAIGN, resolve_as_of
 from reachlens.session import shared_dir
@@ -332,14 +333,6 @@ def export_partitioned_facts(spark: SparkSession, root: str, as_of: str | None =
                                               _output(spark, "export_partitioned_facts", out_dir))
 
 
-def quarantine_and_clean(spark: SparkSession, root: str, as_of: str | None = None,
-                         out_dir: str | None = None) -> DataFrame:
-    """Write the clean and quarantine tables; return the quarantine as stored."""
-    _, quarantined = warehouse.split_quarantine(_wh(spark, root, as_of),
-                                                _output(spark, "quarantine", out_dir))
-    return quarantined
-
-
 def publish_campaign_metrics(spark: SparkSession, root: str, as_of: str | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Publish the per-campaign metrics as a shared table and return it as stored."""
@@ -498,3 +491,65 @@ def refresh_conversion_mart_incremental(spark: SparkSession, root: str,
         spark, load_sources(spark, root), _output(spark, "refresh_mart", out_dir),
         resolve_as_of(spark, as_of), cutoff)
     return state.mart.read()
+
+
+# published models: the same results, written as tables replaced in full and read back
+def _publish(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    return publish_table(df, os.path.join(_output(spark, "published", out_dir), name))
+
+
+def publish_dim_customer(spark: SparkSession, root: str, as_of: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """The customer dimension, written as a table replaced in full."""
+    return _publish(spark, _wh(spark, root, as_of).dim_customer, "dim_customer", out_dir)
+
+
+def publish_dim_merchant(spark: SparkSession, root: str, as_of: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """The merchant dimension, written as a table replaced in full."""
+    return _publish(spark, _wh(spark, root, as_of).dim_merchant, "dim_merchant", out_dir)
+
+
+def publish_fact_transaction(spark: SparkSession, root: str, as_of: str | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """The transaction fact, written as a table replaced in full."""
+    return _publish(spark, _wh(spark, root, as_of).fact_transaction, "fact_transaction", out_dir)
+
+
+def publish_fact_campaign_event(spark: SparkSession, root: str, as_of: str | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """The campaign event fact, written as a table replaced in full."""
+    return _publish(spark, _wh(spark, root, as_of).fact_campaign_event, "fact_campaign_event",
+                    out_dir)
+
+
+def publish_mart_campaign_conversion(spark: SparkSession, root: str, as_of: str | None = None,
+                                     out_dir: str | None = None) -> DataFrame:
+    """The conversion mart written in full, refused if its (campaign, customer) key fails.
+
+    Raises ``QualityGateError`` when a key column is NULL or a pair repeats.
+    """
+    stored = _publish(spark, _wh(spark, root, as_of).mart_campaign_conversion,
+                      "mart_campaign_conversion", out_dir)
+    results = quality.suite_checks({"mart_campaign_conversion": stored}).collect()
+    failed = [f"{r.test}({r.column_name})" for r in results if r.status == "ERROR"]
+    if failed:
+        raise warehouse.QualityGateError("mart key checks failed: " + ", ".join(failed))
+    return stored
+
+
+def split_quarantine(spark: SparkSession, root: str, as_of: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write the clean and quarantine tables, check they reconcile, return the quarantine.
+
+    Raises ``QualityGateError`` if clean plus quarantined rows differ from staging.
+    """
+    wh = _wh(spark, root, as_of)
+    clean, quarantined = warehouse.split_quarantine(wh, _output(spark, "quarantine", out_dir))
+    counts = (clean.agg(F.count(F.lit(1)).alias("n")).unionByName(
+        quarantined.agg(F.count(F.lit(1)).alias("n"))).agg(F.sum("n").alias("n"))
+        .unionByName(wh.stg_transactions.agg((-F.count(F.lit(1))).alias("n")))
+        .agg(F.sum("n").alias("difference")).first())
+    if counts.difference != 0:
+        raise warehouse.QualityGateError("clean and quarantined rows do not add up to staging")
+    return quarantined
