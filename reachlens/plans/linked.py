@@ -39,3 +39,25 @@ def linked_customer_groups(cards: DataFrame, accounts: DataFrame,
     return (components.join(sizes, "component")
                       .select(F.col("node").alias("customer_id"),
                               F.col("component").alias("group_id"), "group_size"))
+
+
+# Reference SQL (DuckDB): the groups as a transitive closure of the links,
+# written independently of the Spark code; the tests compare the two.
+LINKED_CUSTOMER_GROUPS_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT c.customer_id AS a, acc.customer_id AS b
+  FROM stg_cards c JOIN stg_accounts acc ON acc.account_id = c.account_id
+  UNION ALL
+  SELECT t.customer_id, c.customer_id
+  FROM stg_transactions t JOIN stg_cards c ON c.card_id = t.card_id
+), links AS (
+  SELECT a, b FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b
+  UNION SELECT b, a FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b
+), reach(a, b) AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b
+)
+SELECT a AS customer_id, least(a, min(b)) AS group_id, count(DISTINCT b) AS group_size
+FROM reach GROUP BY a
+"""

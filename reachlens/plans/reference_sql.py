@@ -78,6 +78,8 @@ def compose(target: str, models: dict[str, tuple[str, tuple[str, ...]]],
     body = expand(models[target][0], as_of).strip()
     if not ctes:
         return body
+    if body.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[len("WITH RECURSIVE "):]
     if body.upper().startswith("WITH "):
         return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
     return "WITH " + ",\n".join(ctes) + "\n" + body
@@ -91,7 +93,7 @@ _ALL_TABLES = _STAGING + ("dim_customer", "dim_merchant", "fact_transaction",
 
 def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
     """Every model and report with reference SQL: name -> (SQL, models it reads)."""
-    from reachlens.plans import analytics, marts, quality, reports, staging, warehouse
+    from reachlens.plans import analytics, linked, marts, quality, reports, staging, warehouse
 
     return {
         "stg_customers": (staging.STG_CUSTOMERS_SQL, ()),
@@ -160,6 +162,8 @@ def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
                                             ("stg_transactions",)),
         "campaign_period_activity": (analytics.CAMPAIGN_PERIOD_ACTIVITY_SQL,
                                      ("campaign_audience", "fact_transaction")),
+        "linked_customer_groups": (linked.LINKED_CUSTOMER_GROUPS_SQL,
+                                   ("stg_cards", "stg_accounts", "stg_transactions")),
         "check_suite": (quality.CHECK_SUITE_SQL, _ALL_TABLES),
         "check_relationships": (quality.CHECK_RELATIONSHIPS_SQL,
                                 ("fact_transaction", "fact_campaign_event", "dim_customer",
