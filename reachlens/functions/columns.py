@@ -176,3 +176,30 @@ def rate_pct(part: ColumnOrName, whole: ColumnOrName, digits: int = 2) -> Column
     """100 * part / whole in double precision, rounded; NULL when whole is 0 or NULL."""
     ratio = F.try_divide(F.lit(100.0) * _col(part).cast("double"), _col(whole).cast("double"))
     return round_half_away(ratio, digits)
+
+
+# Wall-clock arithmetic on timestamp_ntz values, independent of the session time zone
+# (a cast to a zoned timestamp would shift by an hour across daylight-saving changes).
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """(end - start) in fractional hours; NULL if either is NULL."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(3_600_000_000.0)
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """The wall-clock hour a timestamp falls in, as timestamp_ntz."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def as_instant(ts: ColumnOrName) -> Column:
+    """A zoned timestamp whose UTC reading equals the wall clock (for event-time windows)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"),
+                                               _col(ts)))
+
+
+def from_instant(ts: ColumnOrName) -> Column:
+    """Back from :func:`as_instant` to the wall-clock timestamp_ntz."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.columns import rate_pct
+from reachlens.functions.columns import hours_between, rate_pct
 from reachlens.operators.frames import keep_top, rank_within
 from reachlens.plans.marts import AMOUNT_SUM, attributed_transactions
 from reachlens.plans.reports import for_campaign
@@ -275,10 +275,9 @@ def time_to_first_purchase(mart: DataFrame, transactions: DataFrame) -> DataFram
              .agg(F.min("transaction_date").alias("first_purchase_at")))
     joined = converted.select("campaign_id", "customer_id", "first_sent_at").join(
         first, ["campaign_id", "customer_id"], "inner")
-    micros = F.unix_micros(F.col("first_purchase_at").cast("timestamp")) - \
-        F.unix_micros(F.col("first_sent_at").cast("timestamp"))
     return joined.select("campaign_id", "customer_id", "first_sent_at", "first_purchase_at",
-                         (micros.cast("double") / F.lit(3_600_000_000.0)).alias("hours_from_first_send"))
+                         hours_between("first_sent_at", "first_purchase_at")
+                         .alias("hours_from_first_send"))
 
 
 # Quarantine reasons, in the order they are listed.

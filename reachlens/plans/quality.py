@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.columns import as_of_literal, clean, safe_timestamp
+from reachlens.functions.columns import as_of_literal, clean, hours_between, safe_timestamp
 from reachlens.operators import checks
 from reachlens.plans import staging
 from reachlens.sources.raw import FEEDS, RAW_COLUMNS
@@ -185,9 +185,7 @@ def check_freshness(sources: dict[str, DataFrame], as_of: str, warn_after_hours:
     for feed, column in FRESHNESS_SOURCES:
         when = safe_timestamp(column)
         newest = sources[feed].agg(F.max(F.when(when <= clock, when)).alias("newest_at"))
-        age = ((F.unix_micros(clock.cast("timestamp"))
-                - F.unix_micros(F.col("newest_at").cast("timestamp"))).cast("double")
-               / F.lit(3_600_000_000.0))
+        age = hours_between(F.col("newest_at"), clock)
         frames.append(newest.select(
             F.lit(feed).alias("source"), "newest_at", age.alias("age_hours"))
             .withColumn("status",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachlens.functions.columns import hour_start
 from reachlens.operators.frames import drop_blank_keys, keep_top
 from reachlens.operators.keyed import KeyedTable
 from reachlens.plans import marts, staging
@@ -244,8 +245,7 @@ class HourlyVolume:
     @staticmethod
     def _contribution(rows: DataFrame, sign: int) -> DataFrame:
         valid = rows.filter(F.col("is_valid_transaction"))
-        return valid.select(F.date_trunc("hour", F.col("transaction_date")).cast("timestamp_ntz")
-                            .alias("hour_start"),
+        return valid.select(hour_start("transaction_date").alias("hour_start"),
                             F.lit(sign).cast("long").alias("num_txn"),
                             (F.col("amount") * F.lit(sign)).cast("decimal(38,2)").alias("amount"))
 

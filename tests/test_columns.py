@@ -64,3 +64,18 @@ def test_rate_rounds_like_double_arithmetic(spark):
 def test_year_difference_counts_calendar_years(spark):
     df = spark.createDataFrame([(dt.date(2000, 12, 31), dt.date(2001, 1, 1))], "a date, b date")
     assert df.select(C.year_diff("a", "b")).first()[0] == 1
+
+
+def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    # Chile moved its clocks back one hour at midnight on 2026-04-05.
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        df = spark.createDataFrame([("2026-04-04 20:00:00", "2026-04-05 04:30:00")],
+                                   "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+        row = df.select(C.hours_between("a", "b"), C.hour_start("b"),
+                        C.from_instant(C.as_instant("b"))).first()
+        assert tuple(row) == (8.5, dt.datetime(2026, 4, 5, 4, 0), dt.datetime(2026, 4, 5, 4, 30))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
