@@ -3,7 +3,7 @@
 The alternating large-star / small-star method (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014) turns every component into a star
 around its smallest node in a logarithmic number of rounds.  Each round is a
-few aggregations and joins over the edges; the edges are checkpointed to the
+few aggregations and joins over the edges; the edges are written to the
 cluster's shared checkpoint folder after every round, which cuts the lineage
 and lets a lost executor recompute only the current round.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.session import shared_dir
+from reachlens.session import written
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -43,15 +43,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
                          max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node on an edge; the component is its smallest node."""
-    shared_dir(edges.sparkSession)
-    current = _canonical(edges, a, b).checkpoint()
+    current, seen = _canonical(edges, a, b), None
     for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        unchanged = (following.exceptAll(current).isEmpty()
-                     and current.exceptAll(following).isEmpty())
-        current = following
-        if unchanged:
+        current = written(current, "components")
+        # equal counts and equal sums of hashes: the round changed nothing
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("lo", "hi").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
             break
+        seen, current = state, _small_star(_large_star(current))
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     members = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "reachlens",
@@ -41,8 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; it is read from the session and never replaced.  Only when it is
-    unset (a local run or a test) is a fresh local folder created for it.
+    reach; it is read from the session and never replaced.  Only a local run
+    without that setting gets a fresh local folder; on a cluster its absence
+    is an error, as executors can't see each other's local folders.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -51,6 +54,20 @@ def shared_dir(spark: SparkSession) -> str:
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or context.getConf().get("spark.checkpoint.dir", None))
     if not configured:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="reachlens-")
     context.setCheckpointDir(configured)
     return context.getCheckpointDir()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Cuts the lineage, so later reads neither repeat the work nor depend on
+    the executors that did it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
