@@ -8,7 +8,6 @@ no shuffle and a lost task is simply packed again.
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,7 +20,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from reachlens.llm.common import slices
 
@@ -34,6 +32,9 @@ CACHED_WORDS = 1_000_000
 MARKS = ".,;:!?"
 #: Control characters that Python takes for white space and tokenizers don't.
 CONTROLS = "\x1c\x1d\x1e\x1f"
+#: Byte-level vocabularies write bytes without a visible character as U+0100 and up.
+UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_CHARS = {b: 256 + n for n, b in enumerate(UNSEEN)}
 
 
 class WordEncoder(dict):
@@ -47,10 +48,9 @@ class WordEncoder(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.letters = Tokenizer(self.tokenizer.model)  # for normalised runs of letters
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(map(re.escape, [*special, *CONTROLS])))
+        self.model = self.tokenizer.model
+        self.whole = [*CONTROLS, *(
+            t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
 
     def __missing__(self, word: str) -> bytes:
         core = word.strip(MARKS)
@@ -58,24 +58,24 @@ class WordEncoder(dict):
         # capital sigma has two lower-case forms
         if low.isalpha() and core.isalpha() and "\u03a3" not in core and is_normalized("NFC", core):
             if low == word:
-                ids = self._encode(word, self.letters)
+                # a run of letters needs neither normalising nor splitting
+                letters = word.encode().decode("latin-1").translate(BYTE_CHARS)
+                ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
             else:
                 before, _, after = word.partition(core)
                 ids = b"".join(self[part] for part in (before, low, after) if part)
         else:
-            ids = self._encode(word, self.tokenizer)
+            ids = self._encode(word)
         self[word] = ids
         return ids
 
-    @staticmethod
-    def _encode(text: str, tokenizer: Tokenizer) -> bytes:
-        return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-                     ).tobytes()
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
-        if self.whole.search(text):
-            return self._encode(text, self.tokenizer)
+        if any(mark in text for mark in self.whole):
+            return self._encode(text)
         if len(self) > CACHED_WORDS:
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
