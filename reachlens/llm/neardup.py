@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: tuple[int, int] = (8
         F.ceil(F.sum("n_shingles") / (TILE / 2)).cast("bigint").alias("tiles"))
     members = sized.select("doc_id", "cluster").join(
         tiles.withColumn("tiles", F.when(F.col("tiles") <= 2, 1).otherwise(F.col("tiles"))), "cluster")
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # candidates grow with the corpus, so they are never broadcast
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     linked = connected_components(_links(texts, width, least)).select(
         F.col("node").alias("first"), "component")
     return first.join(linked, "first", "left").select(
