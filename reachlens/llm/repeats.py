@@ -23,7 +23,7 @@ from reachlens.llm.common import slices
 from reachlens.llm.hashing import RangeHash
 from reachlens.session import written
 
-CORE = 100
+CORE = 48
 #: Bytes of suffix groups that a task sorts at once, unless one anchor has more.
 SORTED_BYTES = 8 << 20
 #: Low bits of a hash that are replaced by the position, so the leftmost of equal hashes wins.
