@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: tuple[int, int] = (8
     # equal sets are linked at once; the smallest document stands for them
     same = (rows.where(F.col("content").isNotNull()).groupBy("content")
             .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-    same = same.where(F.col("copies") > 1).drop("copies")
+    # written first, so that Spark can split a very common set in the join
+    same = written(same.where(F.col("copies") > 1).drop("copies"), "equal_sets")
     first = written(rows.join(same, "content", "left").select(
         "doc_id", "n_shingles", "bands", F.coalesce("first", "doc_id").alias("first")), "firsts")
     keys = (first.where(F.col("first") == F.col("doc_id"))

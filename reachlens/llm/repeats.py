@@ -184,8 +184,10 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = docs.select("doc_id", "text")
     groups = written(_grouped(docs, length), "suffix_groups")
     key = ["anchor", "whole1", "whole2"]
-    # a string that occurs twice has an anchor that occurs twice
-    often = groups.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    # a string that occurs twice has an anchor that occurs twice; written first, so that
+    # Spark can split a very common anchor in the join
+    often = written(groups.groupBy("anchor").agg(F.count("*").alias("n"))
+                    .where(F.col("n") > 1).select("anchor"), "common_anchors")
     groups = written(groups.join(often, "anchor", "left_semi"), "repeated_anchors")
     kinds = written(groups.groupBy(*key).agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "suffix_kinds")
