@@ -3,7 +3,7 @@
 A job reads the seven ``raw_*`` feeds under ``root``, builds the models it
 needs lazily and returns its result as a ``DataFrame``; the caller decides
 whether to collect, show or write it.  ``as_of`` defaults to the session
-setting ``reachlens.as_of`` or else the close of the reporting period, and
+setting ``reachlens.as_of`` or else the current time, and
 ``campaign_id`` to the flagship campaign.
 """
 

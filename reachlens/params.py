@@ -3,15 +3,16 @@
 ``as_of`` is the clock that decides what is "future".  A run resolves it once
 and passes it to every model as a literal, so output does not drift while a
 batch runs.  Resolution order: an explicit argument, then the session setting
-``reachlens.as_of``, then the close of the reporting period the feeds cover.
+``reachlens.as_of``, then the environment variable ``REACHLENS_AS_OF``, then
+the current time (UTC).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+from datetime import UTC, datetime
 
-# Close of the reporting period (activity spans 2026-01-01 to 2026-06-30).
-PERIOD_CLOSE = "2026-07-01 00:00:00"
+from pyspark.sql import SparkSession
 
 # The flagship campaign: three interest-free instalments, May 2026.
 DEFAULT_CAMPAIGN = "CPG2605CUO3"
@@ -27,4 +28,4 @@ def resolve_as_of(spark: SparkSession | None = None, as_of: str | None = None) -
         configured = spark.conf.get(AS_OF_SETTING, None)
         if configured:
             return configured
-    return PERIOD_CLOSE
+    return os.environ.get("REACHLENS_AS_OF") or datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")

@@ -281,49 +281,6 @@ FROM stg_campaign_events e
 LEFT JOIN stg_campaigns c ON c.campaign_id = e.campaign_id
 """
 
-CAMPAIGN_ENGAGEMENT_SQL = """
-SELECT campaign_id, customer_id,
-       bool_or(event_type = 'sent') AS is_impacted,
-       bool_or(event_type = 'opened') AS has_opened,
-       bool_or(event_type = 'clicked') AS has_clicked,
-       min(CASE WHEN event_type = 'sent' THEN event_date END) AS first_sent_at
-FROM fact_campaign_event
-WHERE customer_exists AND campaign_exists
-GROUP BY campaign_id, customer_id
-"""
-
-CAMPAIGN_AUDIENCE_SQL = """
-SELECT e.campaign_id, e.customer_id, c.campaign_name, c.start_date, c.end_date,
-       e.has_opened, e.has_clicked, e.first_sent_at
-FROM campaign_engagement e
-JOIN stg_campaigns c ON c.campaign_id = e.campaign_id
-WHERE e.is_impacted AND c.is_valid_date_range
-"""
-
-ATTRIBUTED_PURCHASES_SQL = """
-SELECT a.campaign_id, a.customer_id, count(*) AS num_txn,
-       CAST(sum(t.amount) AS DECIMAL(38, 2)) AS amount
-FROM campaign_audience a
-JOIN fact_transaction t
-  ON t.customer_id = a.customer_id
- AND t.is_valid_transaction AND t.is_3_installments
- AND t.transaction_day BETWEEN a.start_date AND a.end_date
-GROUP BY a.campaign_id, a.customer_id
-"""
-
-MART_CAMPAIGN_CONVERSION_SQL = """
-SELECT a.campaign_id, a.campaign_name, a.customer_id, a.start_date, a.end_date, a.first_sent_at,
-       true AS is_impacted,
-       coalesce(a.has_opened, false) AS has_opened,
-       coalesce(a.has_clicked, false) AS has_clicked,
-       coalesce(a.has_opened, false) OR coalesce(a.has_clicked, false) AS has_interacted,
-       p.campaign_id IS NOT NULL AS is_converted,
-       CAST(coalesce(p.num_txn, 0) AS BIGINT) AS num_valid_3cuota_txn,
-       CAST(coalesce(p.amount, 0) AS DECIMAL(38, 2)) AS amount_3cuota_clp
-FROM campaign_audience a
-LEFT JOIN attributed_purchases p USING (campaign_id, customer_id)
-"""
-
 ATTRIBUTION_POST_WINDOW_SQL = """
 WITH extended AS (
   SELECT a.campaign_id, a.customer_id, count(*) AS num_txn,

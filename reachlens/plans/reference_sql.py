@@ -3,8 +3,9 @@
 Each model's reference SQL (a ``*_SQL`` constant beside the model's Spark
 code) reads the models it depends on by name.  ``compose`` expands the
 cleaning helpers and wraps the model with the common table expressions of
-all its dependencies, so the statement runs against the seven raw feeds
-alone, registered as views ``raw_*``.
+all its dependencies, so the statement runs against the raw feeds, registered
+as views ``raw_*``.  ``BUILT_MODELS`` have no SQL; a statement that reads one
+needs its table as a view of that name.
 
 Helpers inside the constants:
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 import re
 
 from reachlens.functions.columns import DATE_SHAPE, TIMESTAMP_SHAPE, UNICODE_SPACES
-from reachlens.params import DEFAULT_CAMPAIGN, PERIOD_CLOSE
+from reachlens.params import DEFAULT_CAMPAIGN, resolve_as_of
 
 _SPACES = " || ".join(f"chr({ord(ch)})" for ch in UNICODE_SPACES)
 
@@ -47,11 +48,11 @@ _HELPERS = {"trim": _trim, "ts": _ts, "date": _date}
 _PATTERN = re.compile(r"\{(trim|ts|date):(\w+)\}|\{as_of\}|\{campaign\}")
 
 
-def expand(sql: str, as_of: str = PERIOD_CLOSE) -> str:
+def expand(sql: str, as_of: str | None = None) -> str:
     """Replace the helper placeholders of one SQL constant."""
     def substitute(match: re.Match) -> str:
         if match.group(0) == "{as_of}":
-            return f"TIMESTAMP '{as_of}'"
+            return f"TIMESTAMP '{resolve_as_of(as_of=as_of)}'"
         if match.group(0) == "{campaign}":
             return DEFAULT_CAMPAIGN
         return _HELPERS[match.group(1)](match.group(2))
@@ -59,7 +60,7 @@ def expand(sql: str, as_of: str = PERIOD_CLOSE) -> str:
 
 
 def compose(target: str, models: dict[str, tuple[str, tuple[str, ...]]],
-            as_of: str = PERIOD_CLOSE) -> str:
+            as_of: str | None = None) -> str:
     """One statement computing ``target`` from the raw views.
 
     ``models`` maps a model name to (its SQL, the models it reads).
@@ -85,6 +86,10 @@ def compose(target: str, models: dict[str, tuple[str, tuple[str, ...]]],
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
+#: Models without reference SQL, checked by hand-worked results instead.
+BUILT_MODELS = ("campaign_engagement", "campaign_audience", "attributed_purchases",
+                "mart_campaign_conversion")
+
 _STAGING = ("stg_customers", "stg_accounts", "stg_cards", "stg_merchants", "stg_campaigns",
             "stg_campaign_events", "stg_transactions")
 _ALL_TABLES = _STAGING + ("dim_customer", "dim_merchant", "fact_transaction",
@@ -109,26 +114,10 @@ def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
                              ("stg_transactions", "dim_customer", "dim_merchant", "stg_cards")),
         "fact_campaign_event": (marts.FACT_CAMPAIGN_EVENT_SQL,
                                 ("stg_campaign_events", "stg_campaigns", "dim_customer")),
-        "campaign_engagement": (marts.CAMPAIGN_ENGAGEMENT_SQL, ("fact_campaign_event",)),
-        "campaign_audience": (marts.CAMPAIGN_AUDIENCE_SQL, ("campaign_engagement", "stg_campaigns")),
-        "attributed_purchases": (marts.ATTRIBUTED_PURCHASES_SQL,
-                                 ("campaign_audience", "fact_transaction")),
-        "mart_campaign_conversion": (marts.MART_CAMPAIGN_CONVERSION_SQL,
-                                     ("campaign_audience", "attributed_purchases")),
         "attribution_post_window": (marts.ATTRIBUTION_POST_WINDOW_SQL,
                                     ("campaign_audience", "fact_transaction")),
-        "report_conversion_summary": (reports.REPORT_CONVERSION_SUMMARY_SQL,
-                                      ("mart_campaign_conversion",)),
-        "report_conversion_by_segment": (reports.REPORT_CONVERSION_BY_SEGMENT_SQL,
-                                         ("mart_campaign_conversion", "dim_customer")),
         "report_conversion_by_attribute": (reports.REPORT_CONVERSION_BY_ATTRIBUTE_SQL,
                                            ("mart_campaign_conversion", "dim_customer")),
-        "report_converter_ticket": (reports.REPORT_CONVERTER_TICKET_SQL,
-                                    ("mart_campaign_conversion",)),
-        "report_top_merchants": (reports.REPORT_TOP_MERCHANTS_SQL,
-                                 ("mart_campaign_conversion", "fact_transaction", "dim_merchant")),
-        "report_channel_funnel": (reports.REPORT_CHANNEL_FUNNEL_SQL,
-                                  ("fact_campaign_event", "mart_campaign_conversion")),
         "campaign_metrics": (reports.CAMPAIGN_METRICS_SQL, ("mart_campaign_conversion",)),
         "customer_activity_summary": (analytics.CUSTOMER_ACTIVITY_SUMMARY_SQL,
                                       ("dim_customer", "fact_transaction",
@@ -186,6 +175,16 @@ def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
     }
 
 
-def reference_sql(name: str, as_of: str = PERIOD_CLOSE) -> str:
+def reference_sql(name: str, as_of: str | None = None) -> str:
     """The complete DuckDB statement for one model or report."""
     return compose(name, reference_models(), as_of)
+
+
+def reads_built_model(name: str) -> bool:
+    """Whether a model's statement needs one of ``BUILT_MODELS`` as a view."""
+    models = reference_models()
+
+    def reads(model: str) -> bool:
+        return model in BUILT_MODELS or any(map(reads, models.get(model, ("", ()))[1]))
+
+    return reads(name)
