@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -459,37 +460,41 @@ def customer_spend_segments(spark: SparkSession, root: str, k: int = 5,
 
 
 # incremental maintenance
-# Arrivals from this moment on are applied one calendar day at a time.
-DEFAULT_CUTOFF = "2026-08-01 00:00:00"
+def _cutoff(as_of: str, cutoff: str | None) -> str:
+    """Rows that arrive from here on are applied one calendar day at a time: by default, a week."""
+    return cutoff or str(datetime.fromisoformat(as_of) - timedelta(days=7))
 
 
 def upsert_transactions_incremental(spark: SparkSession, root: str,
-                                    cutoff: str = DEFAULT_CUTOFF, as_of: str | None = None,
+                                    cutoff: str | None = None, as_of: str | None = None,
                                     out_dir: str | None = None) -> DataFrame:
     """Staged transactions kept current by merging each later day of arrivals."""
+    as_of = resolve_as_of(spark, as_of)
     raw = load_sources(spark, root, feeds=("raw_transactions",))["raw_transactions"]
     return incremental.upsert_by_arrival_day(
         spark, raw, "raw_transactions", _output(spark, "upsert_transactions", out_dir),
-        resolve_as_of(spark, as_of), cutoff)
+        as_of, _cutoff(as_of, cutoff))
 
 
 def upsert_campaign_events_incremental(spark: SparkSession, root: str,
-                                       cutoff: str = DEFAULT_CUTOFF, as_of: str | None = None,
+                                       cutoff: str | None = None, as_of: str | None = None,
                                        out_dir: str | None = None) -> DataFrame:
     """Staged campaign events kept current by merging each later day of arrivals."""
+    as_of = resolve_as_of(spark, as_of)
     raw = load_sources(spark, root, feeds=("raw_campaign_events",))["raw_campaign_events"]
     return incremental.upsert_by_arrival_day(
         spark, raw, "raw_campaign_events", _output(spark, "upsert_events", out_dir),
-        resolve_as_of(spark, as_of), cutoff)
+        as_of, _cutoff(as_of, cutoff))
 
 
 def refresh_conversion_mart_incremental(spark: SparkSession, root: str,
-                                        cutoff: str = DEFAULT_CUTOFF, as_of: str | None = None,
+                                        cutoff: str | None = None, as_of: str | None = None,
                                         out_dir: str | None = None) -> DataFrame:
     """The conversion mart refreshed day by day, rewriting only affected customers."""
+    as_of = resolve_as_of(spark, as_of)
     state = incremental.refresh_by_arrival_day(
         spark, load_sources(spark, root), _output(spark, "refresh_mart", out_dir),
-        resolve_as_of(spark, as_of), cutoff)
+        as_of, _cutoff(as_of, cutoff))
     return state.mart.read()
 
 

@@ -7,10 +7,9 @@ depends only on the events and transactions of its customer, so a batch
 recomputes the rows of the customers it touches (including the customers of
 versions it displaces) and replaces exactly those groups.
 
-Every step of a batch is idempotent under its batch id, and the steps run
-in an order that keeps a replay after a failure exact: the set of affected
-customers is persisted first, derived tables are replaced next, and the
-staged tables are merged last.
+Each table takes a batch at most once.  Derived tables are updated first and
+the staged tables, from which they are computed, last, so a replay after a
+failure sees the same staged rows and gives the same result.
 """
 
 from __future__ import annotations
@@ -18,15 +17,15 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.functions.columns import hour_start
 from reachlens.operators.frames import drop_blank_keys, keep_top
-from reachlens.operators.keyed import KeyedTable
+from reachlens.operators.keyed import CounterTable, GroupTable, WinnerTable
 from reachlens.plans import marts, staging
+from reachlens.session import written
 from reachlens.sources.raw import raw_schema
 from reachlens.sources.sinks import publish_table
 
@@ -56,15 +55,14 @@ def staged_schema(spark: SparkSession, feed: str, as_of: str) -> T.StructType:
 class StagedFeed:
     """A staged feed kept current by merging batches under the staging winner rule."""
 
-    def __init__(self, spark: SparkSession, folder: str, feed: str, as_of: str,
-                 buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, feed: str, as_of: str):
         key, ts = STAGED_FEEDS[feed]
         self.feed = feed
         self.as_of = as_of
         self.key = key
-        self.table = KeyedTable(spark, os.path.join(folder, feed.replace("raw_", "stg_")),
-                                staged_schema(spark, feed, as_of), [key],
-                                [F.desc_nulls_last(ts)], buckets=buckets)
+        self.order = [F.desc_nulls_last(ts)]
+        self.table = WinnerTable(spark, os.path.join(folder, feed.replace("raw_", "stg_")),
+                                 staged_schema(spark, feed, as_of), [key], self.order)
 
     def stage(self, raw: DataFrame) -> DataFrame:
         return stage_rows(raw, self.feed, self.as_of)
@@ -76,11 +74,15 @@ class StagedFeed:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def displaced(self, staged: DataFrame) -> DataFrame:
+        """Stored rows that a batch can replace: those with its keys."""
+        return self.table.sharing(staged, [self.key])
+
     def current_for(self, staged: DataFrame, customers: DataFrame) -> DataFrame:
-        """Winners, after this batch, of the stored and new rows of some customers."""
-        stored = self.read().join(customers, "customer_id", "left_semi")
-        return keep_top(stored.unionByName(staged), self.key, [F.desc_nulls_last(
-            STAGED_FEEDS[self.feed][1])])
+        """What the table will hold, after this batch, of some customers."""
+        stored = self.table.sharing(customers, ["customer_id"])
+        return keep_top(stored.unionByName(staged), self.key, self.order).join(
+            customers, "customer_id", "left_semi")
 
 
 def arrival_days(raw: DataFrame, cutoff: str) -> list:
@@ -105,29 +107,28 @@ def arrived_before(raw: DataFrame, cutoff: str) -> DataFrame:
 
 
 def upsert_by_arrival_day(spark: SparkSession, raw: DataFrame, feed: str, folder: str,
-                          as_of: str, cutoff: str, buckets: int = 16) -> DataFrame:
+                          as_of: str, cutoff: str) -> DataFrame:
     """Load rows that arrived before ``cutoff``, then merge each later day of arrivals.
 
     Returns the maintained table, which equals staging over the whole feed.
     """
-    staged = StagedFeed(spark, folder, feed, as_of, buckets)
+    staged = StagedFeed(spark, folder, feed, as_of)
     staged.merge(arrived_before(raw, cutoff), 0)
     for day in arrival_days(raw, cutoff):
         staged.merge(arrived_on(raw, day), batch_id_of(day))
     return staged.read()
 
 
-def _mart_schema(spark: SparkSession) -> T.StructType:
-    return T.StructType([
-        T.StructField("campaign_id", T.StringType()), T.StructField("campaign_name", T.StringType()),
-        T.StructField("customer_id", T.StringType()), T.StructField("start_date", T.DateType()),
-        T.StructField("end_date", T.DateType()), T.StructField("first_sent_at", T.TimestampNTZType()),
-        T.StructField("is_impacted", T.BooleanType()), T.StructField("has_opened", T.BooleanType()),
-        T.StructField("has_clicked", T.BooleanType()), T.StructField("has_interacted", T.BooleanType()),
-        T.StructField("is_converted", T.BooleanType()),
-        T.StructField("num_valid_3cuota_txn", T.LongType()),
-        T.StructField("amount_3cuota_clp", T.DecimalType(38, 2)),
-    ])
+MART_SCHEMA = T.StructType([
+    T.StructField("campaign_id", T.StringType()), T.StructField("campaign_name", T.StringType()),
+    T.StructField("customer_id", T.StringType()), T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()), T.StructField("first_sent_at", T.TimestampNTZType()),
+    T.StructField("is_impacted", T.BooleanType()), T.StructField("has_opened", T.BooleanType()),
+    T.StructField("has_clicked", T.BooleanType()), T.StructField("has_interacted", T.BooleanType()),
+    T.StructField("is_converted", T.BooleanType()),
+    T.StructField("num_valid_3cuota_txn", T.LongType()),
+    T.StructField("amount_3cuota_clp", T.DecimalType(38, 2)),
+])
 
 
 ALERT_SCHEMA = T.StructType([
@@ -146,9 +147,8 @@ class ConversionState:
     """
 
     def __init__(self, spark: SparkSession, folder: str, sources: dict[str, DataFrame],
-                 as_of: str, buckets: int = 16):
+                 as_of: str):
         self.spark = spark
-        self.folder = folder
         self.as_of = as_of
         customers = staging.stg_customers(sources["raw_customers"], as_of)
         cards = staging.stg_cards(sources["raw_cards"])
@@ -156,28 +156,22 @@ class ConversionState:
                                        os.path.join(folder, "dim_customer"))
         self.campaigns = publish_table(staging.stg_campaigns(sources["raw_campaigns"]),
                                        os.path.join(folder, "stg_campaigns"))
-        self.events = StagedFeed(spark, folder, "raw_campaign_events", as_of, buckets)
-        self.transactions = StagedFeed(spark, folder, "raw_transactions", as_of, buckets)
-        self.mart = KeyedTable(spark, os.path.join(folder, "mart_campaign_conversion"),
-                               _mart_schema(spark), ["campaign_id", "customer_id"],
-                               bucket_by=["customer_id"], buckets=buckets)
-        self.alerts = KeyedTable(spark, os.path.join(folder, "conversion_alerts"), ALERT_SCHEMA,
-                                 ["campaign_id", "customer_id"], [F.asc("batch_id")],
-                                 bucket_by=["customer_id"], buckets=buckets)
-
-    def affected_customers(self, staged_events: DataFrame, staged_txns: DataFrame, batch_id: int) -> DataFrame:
-        """Customers whose mart rows a batch can change, persisted once per batch."""
-        path = os.path.join(self.folder, "affected", f"batch_id={batch_id}")
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            pass
-        frames = [staged_events.select("customer_id"), staged_txns.select("customer_id"),
-                  self.events.table.previous(staged_events).select("customer_id"),
-                  self.transactions.table.previous(staged_txns).select("customer_id")]
-        affected = reduce(DataFrame.unionByName, frames).filter(
-            F.col("customer_id").isNotNull()).distinct()
-        return publish_table(affected, path)
+        self.events = StagedFeed(spark, folder, "raw_campaign_events", as_of)
+        self.transactions = StagedFeed(spark, folder, "raw_transactions", as_of)
+        self.mart = GroupTable(spark, os.path.join(folder, "mart_campaign_conversion"),
+                               MART_SCHEMA, ["campaign_id", "customer_id"], ["customer_id"])
+        self.alerts = WinnerTable(spark, os.path.join(folder, "conversion_alerts"), ALERT_SCHEMA,
+                                  ["campaign_id", "customer_id"], [F.asc("batch_id")])
+
+    def affected_customers(self, staged_events: DataFrame,
+                           staged_txns: DataFrame | None = None) -> DataFrame:
+        """Customers whose derived rows a batch can change, written once for its steps."""
+        frames = [staged_events, self.events.displaced(staged_events)]
+        if staged_txns is not None:
+            frames += [staged_txns, self.transactions.displaced(staged_txns)]
+        customers = reduce(DataFrame.unionByName, [f.select("customer_id") for f in frames])
+        return written(customers.filter(F.col("customer_id").isNotNull()).distinct(),
+                       "affected_customers")
 
     def mart_rows(self, events: DataFrame, transactions: DataFrame) -> DataFrame:
         """Mart rows computed from the current events and transactions of some customers."""
@@ -185,34 +179,27 @@ class ConversionState:
         return marts.mart_campaign_conversion(self.campaigns, fact_events,
                                               marts.transactions_with_day(transactions))
 
-    def apply(self, raw_events: DataFrame | None, raw_transactions: DataFrame | None,
-              batch_id: int) -> None:
-        """Apply one batch of raw events and transactions (either may be None)."""
-        empty_events = self.spark.createDataFrame([], raw_schema("raw_campaign_events"))
-        empty_txns = self.spark.createDataFrame([], raw_schema("raw_transactions"))
-        staged_events = self.events.stage(raw_events if raw_events is not None else empty_events)
-        staged_txns = self.transactions.stage(
-            raw_transactions if raw_transactions is not None else empty_txns)
-        affected = self.affected_customers(staged_events, staged_txns, batch_id)
-        rows = self.mart_rows(self.events.current_for(staged_events, affected),
-                              self.transactions.current_for(staged_txns, affected))
-        if not self.alerts.applied(batch_id):
-            converted_before = self.mart.read().filter(F.col("is_converted")).select(
-                "campaign_id", "customer_id")
-            first_time = (rows.filter(F.col("is_converted"))
-                              .join(converted_before, ["campaign_id", "customer_id"], "left_anti")
-                              .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            self.alerts.merge(first_time, batch_id)
-        self.mart.replace_groups(affected, rows, batch_id)
-        self.events.merge(raw_events if raw_events is not None else empty_events, batch_id)
-        self.transactions.merge(raw_transactions if raw_transactions is not None else empty_txns,
-                                batch_id)
+    def apply(self, raw_events: DataFrame, raw_transactions: DataFrame, batch_id: int) -> None:
+        """Apply one batch of raw events and transactions."""
+        staged_events = self.events.stage(raw_events)
+        staged_txns = self.transactions.stage(raw_transactions)
+        if not (self.alerts.applied(batch_id) and self.mart.applied(batch_id)):
+            affected = self.affected_customers(staged_events, staged_txns)
+            rows = written(self.mart_rows(self.events.current_for(staged_events, affected),
+                                          self.transactions.current_for(staged_txns, affected)),
+                           "mart_rows")
+            # the alerts' order keeps a pair's first one, so a later conversion changes nothing
+            self.alerts.merge(rows.filter(F.col("is_converted")).withColumn(
+                "batch_id", F.lit(batch_id).cast("long")).select(ALERT_SCHEMA.fieldNames()), batch_id)
+            self.mart.replace(affected, rows, batch_id)
+        self.events.merge(raw_events, batch_id)
+        self.transactions.merge(raw_transactions, batch_id)
 
 
 def refresh_by_arrival_day(spark: SparkSession, sources: dict[str, DataFrame], folder: str,
-                           as_of: str, cutoff: str, buckets: int = 16) -> ConversionState:
+                           as_of: str, cutoff: str) -> ConversionState:
     """Build the mart from rows that arrived before ``cutoff``, then apply each later day."""
-    state = ConversionState(spark, folder, sources, as_of, buckets)
+    state = ConversionState(spark, folder, sources, as_of)
     events, txns = sources["raw_campaign_events"], sources["raw_transactions"]
     state.apply(arrived_before(events, cutoff), arrived_before(txns, cutoff), 0)
     days = sorted(set(arrival_days(events, cutoff)) | set(arrival_days(txns, cutoff)))
@@ -223,7 +210,7 @@ def refresh_by_arrival_day(spark: SparkSession, sources: dict[str, DataFrame], f
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("hour_start", T.TimestampNTZType()), T.StructField("num_txn", T.LongType()),
-    T.StructField("amount", T.DecimalType(38, 2)), T.StructField("last_batch", T.LongType()),
+    T.StructField("amount", T.DecimalType(38, 2)),
 ])
 
 
@@ -232,15 +219,13 @@ class HourlyVolume:
 
     A batch's delta is what its winners add minus what the versions they
     displace took away, so a correction that invalidates a transaction
-    removes it from its hour.  The delta is added before the staged table is
-    merged, and each hour records the last batch added, so a replay never
-    counts twice.
+    removes it from its hour.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str, buckets: int = 16):
-        self.transactions = StagedFeed(spark, folder, "raw_transactions", as_of, buckets)
-        self.hours = KeyedTable(spark, os.path.join(folder, "hourly_volume"), HOURLY_SCHEMA,
-                                ["hour_start"], buckets=buckets)
+    def __init__(self, spark: SparkSession, folder: str, as_of: str):
+        self.transactions = StagedFeed(spark, folder, "raw_transactions", as_of)
+        self.hours = CounterTable(spark, os.path.join(folder, "hourly_volume"), HOURLY_SCHEMA,
+                                  ["hour_start"])
 
     @staticmethod
     def _contribution(rows: DataFrame, sign: int) -> DataFrame:
@@ -251,15 +236,14 @@ class HourlyVolume:
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         staged = self.transactions.stage(raw)
-        before = self.transactions.table.previous(staged)
-        after = keep_top(before.unionByName(staged), [self.transactions.key],
-                         [F.desc_nulls_last("transaction_date")])
+        before = self.transactions.displaced(staged)
+        after = keep_top(before.unionByName(staged), self.transactions.key, self.transactions.order)
         delta = (self._contribution(after, 1).unionByName(self._contribution(before, -1))
                  .groupBy("hour_start")
                  .agg(F.sum("num_txn").cast("long").alias("num_txn"),
                       F.sum("amount").cast("decimal(38,2)").alias("amount")))
-        self.hours.add_counts(delta, ["num_txn", "amount"], batch_id)
+        self.hours.append(delta, batch_id)
         self.transactions.merge(raw, batch_id)
 
     def read(self) -> DataFrame:
-        return self.hours.read_nonzero("num_txn")
+        return self.hours.read().filter(F.col("num_txn") != 0)

@@ -1,57 +1,106 @@
-"""Keyed-table merges: the winner rule, replays and group replacement."""
+"""Tables kept batch by batch: winners, vanished keys, counters, replays and compaction."""
 
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.operators.keyed import KeyedTable
+from reachlens.operators.keyed import CounterTable, GroupTable, WinnerTable
+from reachlens.streaming.incremental import ConversionState
+from test_golden import AS_OF, FEEDS, _frame
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
                        T.StructField("g", T.StringType())])
 
 
-def _table(spark, **kwargs):
-    return KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-", dir="/tmp") + "/t", SCHEMA,
-                      ["k"], [F.desc("v")], buckets=4, **kwargs)
+def _folder():
+    return tempfile.mkdtemp(prefix="keyed-", dir="/tmp") + "/t"
 
 
 def _rows(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_merge_keeps_winner_and_ignores_replays(spark):
-    table = _table(spark)
+def _read(table):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+@pytest.mark.parametrize("compact_after", [1, 64])
+def test_merge_keeps_winner_and_ignores_replays(spark, compact_after):
+    path = _folder()
+    table = WinnerTable(spark, path, SCHEMA, ["k"], [F.desc("v")], compact_after)
+    assert _read(table) == []
     table.merge(_rows(spark, [("a", 1, "x"), ("b", 5, "y"), ("a", 3, "x")]), 1)
-    table.merge(_rows(spark, [("a", 2, "x"), ("c", 7, "z")]), 2)
-    table.merge(_rows(spark, [("a", 9, "x")]), 2)
-    expected = {("a", 3, "x"), ("b", 5, "y"), ("c", 7, "z")}
-    assert {tuple(r) for r in table.read().collect()} == expected
-    # A replay whose commit-log entry was lost changes nothing either.
-    table.merge(_rows(spark, [("a", 2, "x"), ("c", 7, "z")]), 3)
-    assert {tuple(r) for r in table.read().collect()} == expected
-
-
-def test_replace_groups_deletes_vanished_rows(spark):
-    table = _table(spark, bucket_by=["g"])
-    table.merge(_rows(spark, [("a", 1, "x"), ("b", 2, "x"), ("c", 3, "y")]), 1)
-    groups = spark.createDataFrame([("x",)], "g string")
-    table.replace_groups(groups, _rows(spark, [("b", 4, "x")]), 2)
-    assert {tuple(r) for r in table.read().collect()} == {("b", 4, "x"), ("c", 3, "y")}
-
-
-def test_counts_are_added_once_per_batch(spark):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
-                           T.StructField("last_batch", T.LongType())])
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-", dir="/tmp") + "/c", schema, ["k"],
-                       buckets=4)
-    delta = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long")
-    table.add_counts(delta, ["n"], 1)
-    # Simulate a failure after the rows were written but before the commit was logged.
-    table.log_path = table.log_path + "_lost"
-    table._committed = None
-    table.add_counts(delta, ["n"], 1)
-    table.add_counts(spark.createDataFrame([("b", -1)], "k string, n long"), ["n"], 2)
-    assert {tuple(r) for r in table.read_nonzero("n").collect()} == {("a", 2)}
+    table.merge(_rows(spark, [("a", 2, "w"), ("c", 7, "z")]), 2)
+    assert not table.merge(_rows(spark, [("a", 9, "x")]), 2)
+    expected = [("a", 3, "x"), ("b", 5, "y"), ("c", 7, "z")]
+    assert _read(table) == expected
+    reopened = WinnerTable(spark, path, SCHEMA, ["k"], [F.desc("v")])
+    assert reopened.applied(2) and not reopened.applied(3)
+    assert _read(reopened) == expected
+    # an older version's group finds no row that has left it
+    assert table.sharing(_rows(spark, [("-", 0, "x")]), ["g"]).collect()[0].v == 3
+
+
+def test_a_batch_that_died_before_its_log_entry_is_written_again(spark, monkeypatch):
+    path = _folder()
+    table = WinnerTable(spark, path, SCHEMA, ["k"], [F.desc("v")])
+    table.merge(_rows(spark, [("a", 1, "x")]), 1)
+    rows = _rows(spark, [("a", 2, "x"), ("b", 1, "y")])
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        def fail(*_):
+            raise RuntimeError("lost after the rows were written")
+        broken.setattr("reachlens.operators.keyed.Row", lambda **_: fail())
+        table.merge(rows, 2)
+    reopened = WinnerTable(spark, path, SCHEMA, ["k"], [F.desc("v")])
+    assert _read(reopened) == [("a", 1, "x")]
+    assert reopened.merge(rows, 2)
+    assert _read(reopened) == [("a", 2, "x"), ("b", 1, "y")]
+
+
+@pytest.mark.parametrize("compact_after", [1, 64])
+def test_groups_lose_vanished_rows_and_keep_untouched_files(spark, compact_after):
+    table = GroupTable(spark, _folder(), SCHEMA, ["k"], ["g"], compact_after)
+    first = _rows(spark, [("a", 1, "x"), ("b", 2, "x"), ("c", None, "y")])
+    table.replace(first, first, 1)
+    table.replace(_rows(spark, [("-", 0, "x")]), _rows(spark, [("b", 2, "x")]), 2)
+    assert _read(table) == [("b", 2, "x"), ("c", None, "y")]
+    if compact_after > 1:
+        newest = table._versions().filter("_batch = 2").collect()
+        assert [(r.k, r._deleted) for r in newest] == [("a", True)]
+    table.replace(_rows(spark, [("-", 0, "x"), ("-", 0, "y")]), _rows(spark, []), 3)
+    assert _read(table) == []
+
+
+@pytest.mark.parametrize("compact_after", [1, 64])
+def test_counts_are_added_once_per_batch(spark, compact_after):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = CounterTable(spark, _folder(), schema, ["k"], compact_after)
+    delta = spark.createDataFrame([("a", 2), ("b", 1)], schema)
+    table.append(delta, 1)
+    table.append(delta, 1)
+    table.append(spark.createDataFrame([("b", -1)], schema), 2)
+    assert _read(table) == [("a", 2), ("b", 0)]
+
+
+def test_mart_follows_withdrawn_messages_and_purchases(spark):
+    feeds = {feed: _frame(spark, feed, text) for feed, text in FEEDS.items()}
+    state = ConversionState(spark, _folder(), feeds, AS_OF)
+    state.apply(feeds["raw_campaign_events"], feeds["raw_transactions"], 1)
+    # later versions, invented: C2's only message bounced and two purchases of C1 were reversed
+    events = _frame(spark, "raw_campaign_events", "E4,MAY,C2,2026-04-02 09:00:00,bounce,email")
+    purchases = _frame(spark, "raw_transactions", """
+T2,C1,K1,M2,2026-05-26 01:00:00,201,,3,reversed,purchase
+T3,C1,K1,M1,2026-05-26 01:00:00,400,CLP,3,reversed,purchase""")
+    state.apply(events, purchases, 2)
+    state.apply(events, purchases, 2)
+    got = {(r.campaign_id, r.customer_id): (r.is_converted, r.amount_3cuota_clp)
+           for r in state.mart.read().collect()}
+    assert got == {("MAY", "C1"): (True, Decimal("100.00")), ("MAY", "C3"): (False, Decimal("0.00")),
+                   ("OVL", "C1"): (False, Decimal("0.00"))}
+    assert {(r.campaign_id, r.customer_id, r.batch_id) for r in state.alerts.read().collect()} == {
+        ("MAY", "C1", 1), ("MAY", "C2", 1), ("OVL", "C1", 1)}
