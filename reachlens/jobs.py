@@ -21,7 +21,7 @@ from reachlens.session import shared_dir
 from reachlens.sources.raw import load_sources
 from reachlens.sources.sinks import publish_table
 from reachlens.streaming import incremental
-from reachlens.plans import analytics, approx, linked, propensity, quality, reports, warehouse
+from reachlens.plans import analytics, approx, attribution, linked, propensity, quality, reports, warehouse
 from reachlens.plans.models import (
     DIMENSION_TABLES, FACT_TABLES, MART_TABLES, STAGING_TABLES, Warehouse,
 )
@@ -242,7 +242,8 @@ def top_customers_by_attributed_amount(spark: SparkSession, root: str, k: int =
 
 def refund_rate_by_merchant(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Approved purchases against approved refunds per known merchant."""
-    return analytics.refund_rate_by_merchant(_wh(spark, root, as_of).fact_transaction)
+    wh = _wh(spark, root, as_of)
+    return analytics.refund_rate_by_merchant(wh.transactions, wh.dim_merchant)
 
 
 def card_portfolio_by_region(spark: SparkSession, root: str,
@@ -459,6 +460,45 @@ def customer_spend_segments(spark: SparkSession, root: str, k: int = 5,
     return propensity.customer_spend_segments(wh.transactions, wh.dim_merchant, k)
 
 
+# other readings of a conversion
+def attribution_after_first_message(spark: SparkSession, root: str,
+                                    as_of: str | None = None) -> DataFrame:
+    """The conversion mart, counting only purchases made after the first message."""
+    wh = _wh(spark, root, as_of)
+    return attribution.attribution_after_first_message(wh.campaign_audience, wh.transactions)
+
+
+def reversed_conversions(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Reached customers whose attributable purchases were reversed."""
+    wh = _wh(spark, root, as_of)
+    return attribution.reversed_conversions(wh.mart_campaign_conversion, wh.stg_campaigns,
+                                            wh.transactions)
+
+
+def card_conversion(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Conversion per card of the reached customers."""
+    wh = _wh(spark, root, as_of)
+    return attribution.card_conversion(wh.mart_campaign_conversion, wh.stg_cards, wh.stg_campaigns,
+                                       wh.transactions)
+
+
+def last_touch_attribution(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Each attributed purchase credited to the campaign that messaged last before it."""
+    wh = _wh(spark, root, as_of)
+    return attribution.last_touch_attribution(wh.campaign_audience, wh.fact_campaign_event,
+                                              wh.transactions)
+
+
+def campaign_cost_per_conversion(spark: SparkSession, root: str,
+                                 as_of: str | None = None) -> DataFrame:
+    """Cost per conversion and return on spend of every campaign."""
+    wh = _wh(spark, root, as_of)
+    costs = attribution.campaign_costs(
+        spark.read.parquet(os.path.join(root, "raw_campaign_costs.parquet")))
+    return attribution.campaign_cost_per_conversion(wh.stg_campaigns, costs,
+                                                    wh.mart_campaign_conversion)
+
+
 # incremental maintenance
 def _cutoff(as_of: str, cutoff: str | None) -> str:
     """Rows that arrive from here on are applied one calendar day at a time: by default, a week."""

@@ -186,19 +186,19 @@ def top_customers_by_attributed_amount(mart: DataFrame, k: int = 10) -> DataFram
                          "amount_3cuota_clp", "num_valid_3cuota_txn")
 
 
-def refund_rate_by_merchant(fact: DataFrame) -> DataFrame:
+def refund_rate_by_merchant(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Approved purchases against approved refunds per known merchant."""
-    usable = fact.filter(F.col("merchant_exists") & (F.col("transaction_status") == "approved")
-                         & ~F.col("is_invalid_amount") & ~F.col("is_invalid_date")
-                         & F.col("transaction_type").isin("purchase", "refund"))
+    usable = transactions.filter((F.col("transaction_status") == "approved")
+                                 & ~F.col("is_invalid_amount") & ~F.col("is_invalid_date")
+                                 & F.col("transaction_type").isin("purchase", "refund"))
     is_purchase = F.col("transaction_type") == "purchase"
     per_merchant = usable.groupBy("merchant_id").agg(
         F.count(F.when(is_purchase, 1)).alias("purchases"),
         _exact_sum(F.when(is_purchase, F.col("amount")).otherwise(_zero())).alias("purchase_amount"),
         F.count(F.when(~is_purchase, 1)).alias("refunds"),
         _exact_sum(F.when(~is_purchase, F.col("amount")).otherwise(_zero())).alias("refund_amount"))
-    return per_merchant.withColumn("refund_rate_pct",
-                                   rate_pct("refund_amount", "purchase_amount"))
+    known = per_merchant.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
+    return known.withColumn("refund_rate_pct", rate_pct("refund_amount", "purchase_amount"))
 
 
 def card_portfolio_by_region(cards: DataFrame, customers: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def qualifying_purchases(transactions: DataFrame) -> DataFrame:
             .filter(F.col("is_valid_transaction") & F.col("is_3_installments")
                     & F.col("customer_id").isNotNull())
             .select("transaction_id", "customer_id", "transaction_date", "transaction_day",
-                    "amount", "merchant_id"))
+                    "amount", "merchant_id", "card_id"))
 
 
 def attributed_transactions(audience: DataFrame, transactions: DataFrame,

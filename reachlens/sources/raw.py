@@ -63,12 +63,13 @@ def read_raw(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") ->
     """Read one feed from ``path`` as text columns.
 
     ``fmt`` is ``csv`` (header, no inference, ``"`` escapes ``"``; an empty
-    field is NULL), ``parquet`` or ``table`` (``path`` is then a table name).
+    field is NULL; quoted values may hold line breaks; every file must have the
+    same header), ``parquet`` or ``table`` (``path`` is then a table name).
     """
     if fmt == "csv":
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("multiLine", False)
-              .csv(path))
+        reader = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True)
+        # reading with the first header as schema makes Spark compare each file's own with it
+        df = reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
         if "ingested_at" in RAW_COLUMNS[feed] and "ingested_at" in df.columns:
             df = df.withColumn("ingested_at", F.col("ingested_at").try_cast("timestamp_ntz"))
     elif fmt == "table":
