@@ -22,11 +22,6 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
 
 
-def not_null_violations(df: DataFrame, column: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.filter(F.col(column).isNull())
-
-
 def accepted_values_violations(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Distinct non-NULL values outside the list, with their row counts."""
     return (df.filter(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))

@@ -81,33 +81,9 @@ def count_children(parent: DataFrame, child: DataFrame, key: str, child_id: str,
                   .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long")))
 
 
-def with_day(df: DataFrame, ts: str, day: str) -> DataFrame:
-    """Append the calendar date of ``ts``."""
-    return df.withColumn(day, F.col(ts).cast("date"))
-
-
-def where_all(df: DataFrame, *flags: str) -> DataFrame:
-    """Keep rows whose flags are all true; NULL drops the row."""
-    condition = F.lit(True)
-    for flag in flags:
-        condition = condition & F.col(flag)
-    return df.filter(condition)
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows under ``order`` (planned as a take-ordered top-k)."""
-    return df.orderBy(*order).limit(k)
-
-
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
                 rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows per group, numbered 1..k without gaps."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn(rank_name, F.row_number().over(window))
               .filter(F.col(rank_name) <= k))
-
-
-def unpivot_counts(df: DataFrame, label: str, value: str, columns: Sequence[str]) -> DataFrame:
-    """Stack one row per column name: (``label`` = name, ``value`` = the column's value)."""
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return df.selectExpr(f"stack({len(columns)}, {pairs}) as ({label}, {value})")

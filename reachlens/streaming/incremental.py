@@ -192,8 +192,8 @@ class ConversionState:
             self.alerts.merge(rows.filter(F.col("is_converted")).withColumn(
                 "batch_id", F.lit(batch_id).cast("long")).select(ALERT_SCHEMA.fieldNames()), batch_id)
             self.mart.replace(affected, rows, batch_id)
-        self.events.merge(raw_events, batch_id)
-        self.transactions.merge(raw_transactions, batch_id)
+        self.events.table.merge(staged_events, batch_id)
+        self.transactions.table.merge(staged_txns, batch_id)
 
 
 def refresh_by_arrival_day(spark: SparkSession, sources: dict[str, DataFrame], folder: str,
