@@ -5,6 +5,10 @@ needs lazily and returns its result as a ``DataFrame``; the caller decides
 whether to collect, show or write it.  ``as_of`` defaults to the session
 setting ``reachlens.as_of`` or else the current time, and
 ``campaign_id`` to the flagship campaign.
+
+Jobs over models also take a ``Warehouse`` in place of ``root``: given
+``Warehouse.from_published(spark, folder)``, reports and analyses scan the
+published tables instead of staging the feeds again.
 """
 
 from __future__ import annotations
@@ -27,8 +31,8 @@ from reachlens.plans.models import (
 )
 
 
-def _wh(spark: SparkSession, root: str, as_of: str | None) -> Warehouse:
-    return Warehouse.from_path(spark, root, as_of)
+def _wh(spark: SparkSession, root: str | Warehouse, as_of: str | None) -> Warehouse:
+    return root if isinstance(root, Warehouse) else Warehouse.from_path(spark, root, as_of)
 
 
 def _output(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -38,6 +42,15 @@ def _output(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
 
 
+def _published(spark: SparkSession, out_dir: str | None) -> str:
+    """Where tables are published: the given folder, else the setting ``reachlens.publish_dir``.
+
+    There a table keeps its place and each publish replaces the one before.
+    Without either, tables go to a new folder in the shared checkpoint area.
+    """
+    return _output(spark, "published", out_dir or spark.conf.get("reachlens.publish_dir", None))
+
+
 # staging
 def stg_customers(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Typed, deduplicated customers."""
@@ -318,7 +331,7 @@ def build_warehouse(spark: SparkSession, root: str, as_of: str | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Build and test the whole warehouse; one row per published table with its rows."""
     result = warehouse.build_warehouse(spark, _wh(spark, root, as_of),
-                                       _output(spark, "build_warehouse", out_dir))
+                                       _published(spark, out_dir))
     return result.row_counts
 
 
@@ -339,7 +352,7 @@ def publish_campaign_metrics(spark: SparkSession, root: str, as_of: str | None =
                              out_dir: str | None = None) -> DataFrame:
     """Publish the per-campaign metrics as a shared table and return it as stored."""
     metrics = reports.campaign_metrics(_wh(spark, root, as_of).mart_campaign_conversion)
-    return publish_table(metrics, _output(spark, "campaign_metrics", out_dir))
+    return _publish(spark, metrics, "campaign_metrics", out_dir)
 
 
 def export_retarget_audience(spark: SparkSession, root: str, campaign_id: str = DEFAULT_CAMPAIGN,
@@ -349,8 +362,7 @@ def export_retarget_audience(spark: SparkSession, root: str, campaign_id: str =
     listing = analytics.retarget_unconverted_audience(wh.mart_campaign_conversion,
                                                       wh.fact_campaign_event, wh.dim_customer,
                                                       campaign_id)
-    folder = os.path.join(_output(spark, "retarget", out_dir), f"campaign_id={campaign_id}")
-    return publish_table(listing, folder)
+    return _publish(spark, listing, f"retarget/campaign_id={campaign_id}", out_dir)
 
 
 def check_relationships(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -547,7 +559,7 @@ def refresh_conversion_mart_incremental(spark: SparkSession, root: str,
 
 # published models: the same results, written as tables replaced in full and read back
 def _publish(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    return publish_table(df, os.path.join(_output(spark, "published", out_dir), name))
+    return publish_table(df, os.path.join(_published(spark, out_dir), name))
 
 
 def publish_dim_customer(spark: SparkSession, root: str, as_of: str | None = None,

@@ -30,9 +30,14 @@ def accepted_values_violations(df: DataFrame, column: str, values: Sequence[str]
 
 def relationship_violations(child: DataFrame, column: str, parent: DataFrame,
                             field: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key (exact comparison)."""
+    """Non-NULL child keys that match no parent key (exact comparison), with their row counts.
+
+    Rows are counted per key before the join, so a key with a large share of
+    all rows joins as a single row.
+    """
     keys = parent.select(F.col(field).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
     return (child.filter(F.col(column).isNotNull())
+                 .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
                  .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
 

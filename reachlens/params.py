@@ -20,6 +20,16 @@ DEFAULT_CAMPAIGN = "CPG2605CUO3"
 AS_OF_SETTING = "reachlens.as_of"
 
 
+def parse_tasks(spark: SparkSession) -> int:
+    """Tasks over which each feed is dealt before parsing; 0, the default, keeps the files' own.
+
+    Set ``reachlens.parse_tasks``, or the environment variable
+    ``REACHLENS_PARSE_TASKS``, where feeds land as single large files.
+    """
+    return int(spark.conf.get("reachlens.parse_tasks", None)
+               or os.environ.get("REACHLENS_PARSE_TASKS") or 0)
+
+
 def resolve_as_of(spark: SparkSession | None = None, as_of: str | None = None) -> str:
     """Return the run's clock as ``YYYY-MM-DD HH:MM:SS`` text."""
     if as_of is not None:

@@ -8,6 +8,7 @@ prunes the columns and joins a query does not use.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -31,6 +32,15 @@ class Warehouse:
         """Read the feeds named ``raw_*`` under ``root`` (a folder, or a database for tables)."""
         return cls(Feeds(spark, root, fmt), resolve_as_of(spark, as_of))
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, folder: str, as_of: str | None = None,
+                       fmt: str = "parquet") -> "Warehouse":
+        """Read the tables that a build published under ``folder``; no raw feed is read."""
+        stored = cls({}, resolve_as_of(spark, as_of))
+        for name in (*STAGING_TABLES, *DIMENSION_TABLES, *FACT_TABLES, *MART_TABLES):
+            stored.substitute(name, spark.read.format(fmt).load(os.path.join(folder, name)))
+        return stored
+
     # staging
     @cached_property
     def stg_customers(self) -> DataFrame:

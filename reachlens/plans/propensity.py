@@ -13,6 +13,9 @@ of their spending.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.plans.analytics import campaign_period_activity, with_category
+from reachlens.session import written
 
 PROFILE_CATEGORIES = ("gender", "risk_segment", "income_range", "customer_status")
 PRE_PERIOD_DAYS = 21
@@ -42,7 +46,7 @@ def propensity_features(audience: DataFrame, mart: DataFrame, customers: DataFra
                                F.coalesce(F.col("age_years").cast("double"), F.lit(-1.0))
                                .alias("age"),
                                F.col("num_cards").cast("double").alias("cards"))
-    return (audience.select("campaign_id", "customer_id", "start_date")
+    return (audience.select("campaign_id", "customer_id", "end_date")
             .join(labels, ["campaign_id", "customer_id"])
             .join(pre, ["campaign_id", "customer_id"])
             .join(profile, "customer_id", "left")
@@ -70,12 +74,14 @@ def conversion_propensity(campaigns: DataFrame, audience: DataFrame, mart: DataF
     """Score one campaign's audience with a model trained on earlier campaigns.
 
     Returns campaign_id, customer_id, propensity (probability of converting),
-    and the observed outcome ``is_converted`` for evaluation.
+    and the observed outcome ``is_converted`` for evaluation.  The features
+    are stored first, as fitting reads them several times.
     """
-    features = propensity_features(audience, mart, customers, transactions)
+    features = written(propensity_features(audience, mart, customers, transactions),
+                       "propensity_features")
     start = (campaigns.filter(F.col("campaign_id") == F.lit(campaign_id))
                       .select(F.col("start_date").alias("_scored_start")))
-    ended = audience.select("campaign_id", "end_date").distinct().join(
+    ended = features.select("campaign_id", "end_date").distinct().join(
         F.broadcast(start), F.col("end_date") < F.col("_scored_start"))
     train = features.join(ended.select("campaign_id"), "campaign_id", "left_semi")
     model = _propensity_pipeline().fit(train)
@@ -105,22 +111,24 @@ def spend_profile(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def customer_spend_segments(transactions: DataFrame, merchants: DataFrame, k: int = 5,
-                            seed: int = 7) -> DataFrame:
+                            seed: int = 7, max_categories: int = 20) -> DataFrame:
     """Assign every customer with valid spending to one of ``k`` spending segments.
 
-    The category list is the distinct categories of the merchant dimension
-    (a small, bounded set), read once to lay out the feature vector.
+    The ``max_categories`` categories with most customers have a feature
+    each; all others, as categories are free text, share one.
     """
-    profile = spend_profile(transactions, merchants)
-    categories = sorted(r[0] for r in merchants.select(
-        F.coalesce(F.col("merchant_category"), F.lit("unknown"))).distinct().collect())
-    if "unknown" not in categories:
-        categories.append("unknown")
-    share_cols = [F.coalesce(F.col("category_share")[c], F.lit(0.0)).alias(f"share_{i}")
-                  for i, c in enumerate(categories)]
+    profile = written(spend_profile(transactions, merchants), "spend_profile")
+    categories = [r.category for r in (
+        profile.select(F.explode(F.map_keys("category_share")).alias("category"))
+        .groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), "category").limit(max_categories).collect())]
+    shares = [F.coalesce(F.col("category_share")[c], F.lit(0.0)) for c in categories]
+    other = F.round(1.0 - reduce(add, shares, F.lit(0.0)), 9)
     table = profile.select("customer_id", "installment_share", "num_txn", "total",
-                           F.log1p("total").alias("spend_log"), *share_cols)
-    inputs = [f"share_{i}" for i in range(len(categories))] + ["installment_share", "spend_log"]
+                           F.log1p("total").alias("spend_log"), other.alias("share_other"),
+                           *(share.alias(f"share_{i}") for i, share in enumerate(shares)))
+    inputs = [*(f"share_{i}" for i in range(len(shares))), "share_other", "installment_share",
+              "spend_log"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),

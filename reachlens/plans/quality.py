@@ -108,8 +108,8 @@ def suite_checks(tables: dict[str, DataFrame], layers: tuple[str, ...] | None =
         if child in tables and parent in tables and child in wanted:
             orphans = checks.relationship_violations(tables[child].select(column), column,
                                                      tables[parent], field)
-            rows.append(checks.summary_row(checks.key_failures(orphans), child, "relationships",
-                                           column, "warn"))
+            rows.append(checks.summary_row(orphans.agg(F.sum("n").alias("failures")), child,
+                                           "relationships", column, "warn"))
     if mart in tables and mart in wanted:
         repeated = checks.unique_combination_violations(tables[mart].select(*MART_KEY), MART_KEY)
         rows.append(checks.summary_row(checks.key_failures(repeated), mart, "unique_combination",
@@ -123,10 +123,8 @@ def orphan_keys(tables: dict[str, DataFrame], relationships) -> DataFrame:
     for child, column, parent, field in relationships:
         orphans = checks.relationship_violations(tables[child].select(column), column,
                                                  tables[parent], field)
-        frames.append(orphans.groupBy(F.col(column).alias("child_key"))
-                             .agg(F.count(F.lit(1)).alias("n"))
-                             .select(F.lit(_label(child, column, parent)).alias("relationship"),
-                                     "child_key", "n"))
+        frames.append(orphans.select(F.lit(_label(child, column, parent)).alias("relationship"),
+                                     F.col(column).alias("child_key"), "n"))
     return _union(frames)
 
 
@@ -228,18 +226,15 @@ def data_quality_profile(sources: dict[str, DataFrame]) -> DataFrame:
 def raw_key_conflicts(raw: DataFrame, feed: str) -> DataFrame:
     """One row per trimmed key: its row count, whether it is blank, whether its rows differ.
 
-    Rows of a key are identical exactly when every column is either NULL in
-    all of them or non-NULL in all of them with one value (min = max).  This
-    takes one aggregation with fixed-size buffers, however many rows a key
-    has.
+    Rows are compared by a 64-bit hash of all columns, which also covers where
+    the NULLs are.  Only numbers are aggregated, so Spark combines them in
+    hash maps before the shuffle, however many rows a key has.
     """
     columns = RAW_COLUMNS[feed]
-    total = F.count(F.lit(1))
-    same = [((F.count(c) == 0) | ((F.count(c) == total) & (F.min(c) == F.max(c)))) for c in columns]
-    identical = reduce(lambda a, b: a & b, same)
-    return (raw.withColumn("_key", clean(columns[0]))
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return (raw.select(clean(columns[0]).alias("_key"), row.alias("_row"))
                .groupBy("_key")
-               .agg(total.alias("n"), (~identical).alias("conflicting"))
+               .agg(F.count(F.lit(1)).alias("n"), (F.min("_row") != F.max("_row")).alias("conflicting"))
                .withColumn("blank", F.col("_key").isNull() | (F.col("_key") == "")))
 
 

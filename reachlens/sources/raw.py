@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachlens.functions.columns import clean
+from reachlens.params import parse_tasks
+
 # Declared columns of each raw feed, in order (all text unless noted).
 RAW_COLUMNS: dict[str, list[str]] = {
     "raw_customers": ["customer_id", "created_at", "birth_date", "gender", "region", "city",
@@ -79,22 +82,15 @@ def read_raw(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") ->
     return conform(df, feed)
 
 
-def spread(df: DataFrame, feed: str) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+def spread(df: DataFrame, feed: str, tasks: int) -> DataFrame:
+    """Deal a feed's rows over ``tasks`` tasks before they are parsed; 0 leaves the scan alone.
 
-    Parsing and typing the text columns is the CPU-heavy part of staging; a
-    feed landed as one large file (one Parquet row group) would otherwise be
-    parsed by a single task.  The rows are hashed on the feed's trimmed key,
-    which is also how staging deduplicates, so Spark keeps that partitioning
-    through the typing projection and the dedup needs no second shuffle.
-    Scans that already have enough splits, as on a cluster reading many
-    files, are left alone.
+    For feeds that land as one large file (one Parquet row group), which a
+    single task would parse otherwise.  The rows are hashed on the feed's
+    trimmed key, which is also how staging deduplicates, so the dedup needs no
+    second shuffle.  Feeds of many files don't need it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        from reachlens.functions.columns import clean
-        return df.repartition(cores, clean(RAW_COLUMNS[feed][0]))
-    return df
+    return df.repartition(tasks, clean(RAW_COLUMNS[feed][0])) if tasks else df
 
 
 def feed_path(root: str, feed: str, fmt: str = "parquet") -> str:
@@ -107,8 +103,7 @@ def feed_path(root: str, feed: str, fmt: str = "parquet") -> str:
 def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
                  feeds: tuple[str, ...] = FEEDS) -> dict[str, DataFrame]:
     """All feeds named from one location pattern, as conformed text frames."""
-    return {feed: spread(read_raw(spark, feed_path(root, feed, fmt), feed, fmt), feed)
-            for feed in feeds}
+    return dict(Feeds(spark, root, fmt, feeds))
 
 
 class Feeds(Mapping):
@@ -128,7 +123,7 @@ class Feeds(Mapping):
             raise KeyError(feed)
         if feed not in self._opened:
             raw = read_raw(self._spark, feed_path(self._root, feed, self._fmt), feed, self._fmt)
-            self._opened[feed] = spread(raw, feed)
+            self._opened[feed] = spread(raw, feed, parse_tasks(self._spark))
         return self._opened[feed]
 
     def __iter__(self) -> Iterator[str]:

@@ -13,7 +13,8 @@ from decimal import Decimal
 
 import pytest
 
-from reachlens.plans import reports
+from reachlens import jobs
+from reachlens.plans import analytics, quality, reports
 from reachlens.plans.models import Warehouse
 from reachlens.plans.quality import suite_checks
 from reachlens.sources.raw import RAW_COLUMNS, raw_schema
@@ -151,3 +152,60 @@ def test_checks_fail_on_raw_input(spark, wh):
     assert by_test["unique"].failures == 1 and by_test["unique"].status == "ERROR"
     assert by_test["not_null"].failures == 1
     assert by_test["accepted_values"].status == "ERROR"
+
+
+def test_spending_analyses(wh):
+    may = dt.date(2026, 5, 1)
+    spend = {tuple(r) for r in analytics.monthly_spend_by_category(
+        wh.transactions, wh.dim_merchant).collect()}
+    assert spend == {(may, "home", 5, Decimal("750.00"), 4), (may, "unknown", 1, Decimal("201.00"), 1),
+                     (may, None, 1, Decimal("50.00"), 1)}
+    refunds = {r.merchant_id: (r.purchases, r.refunds, r.refund_rate_pct) for r in
+               analytics.refund_rate_by_merchant(wh.transactions, wh.dim_merchant).collect()}
+    assert refunds == {"M1": (5, 0, 0.0), "M2": (1, 0, 0.0)}
+    invalid = {r.transaction_id: r.reasons for r in
+               analytics.quarantine_invalid_transactions(wh.stg_transactions).collect()}
+    assert invalid == {"T5": "invalid_date", "T6": "invalid_amount", "T8": "status"}
+
+
+def test_campaign_analyses(wh):
+    claimed = analytics.campaign_overlap_attribution(wh.campaign_audience, wh.transactions).collect()
+    assert [tuple(r) for r in claimed] == [("T2", 2, ["MAY", "OVL"], Decimal("201.00"))]
+    overlap = analytics.campaign_reach_overlap(wh.campaign_audience).collect()
+    assert [tuple(r) for r in overlap] == [("MAY", "OVL", 1, pytest.approx(1 / 3))]
+    mart = wh.mart_campaign_conversion
+    hours = {(r.campaign_id, r.customer_id): round(r.hours_from_first_send, 2)
+             for r in analytics.time_to_first_purchase(mart, wh.transactions).collect()}
+    assert hours == {("MAY", "C1"): -129.0, ("MAY", "C2"): 939.0, ("OVL", "C1"): 135.0}
+    top = {(r.campaign_id, r.rank_in_campaign): r.customer_id
+           for r in analytics.top_customers_by_attributed_amount(mart).collect()}
+    assert top == {("MAY", 1): "C1", ("MAY", 2): "C2", ("OVL", 1): "C1"}
+
+
+def test_orphans_and_displaced_rows(wh):
+    tables = {name: wh.table(name) for name in (
+        "fact_transaction", "fact_campaign_event", "dim_customer", "dim_merchant", "stg_campaigns")}
+    orphans = {(r.child_key, r.n) for r in quality.orphan_keys(tables, quality.RELATIONSHIPS).collect()}
+    assert orphans == {("C9", 1), ("M9", 1), ("NOPE", 1)}
+    staged = {"raw_" + name[4:]: wh.table(name) for name in quality.TABLE_KEYS if name.startswith("stg_")}
+    rows = {r.feed: tuple(r)[1:] for r in quality.dedup_displaced_rows(wh.sources, staged).collect()}
+    assert rows["raw_customers"] == (6, 1, 4, 1, 1)
+    assert rows["raw_merchants"] == (3, 0, 2, 1, 1)
+    assert rows["raw_transactions"] == (11, 0, 10, 1, 1)
+    assert rows["raw_cards"] == (2, 0, 2, 0, 0)
+
+
+def test_jobs_read_and_replace_published_tables(spark, wh, tmp_path):
+    folder = str(tmp_path)
+    jobs.build_warehouse(spark, Warehouse(wh.sources, AS_OF), out_dir=folder)
+    stored = Warehouse.from_published(spark, folder, AS_OF)
+    assert tuple(jobs.report_conversion_summary(spark, stored, "MAY").first()) == (3, 2, 2, 66.67)
+    top = jobs.report_top_merchants(spark, stored, "MAY").collect()
+    assert [r.merchant_id for r in top] == ["M2", "M1"]
+    for _ in range(2):
+        metrics = jobs.publish_campaign_metrics(spark, stored, out_dir=folder)
+    assert sorted(r.campaign_id for r in metrics.collect()) == ["MAY", "OVL"]
+    follow_up = jobs.export_retarget_audience(spark, stored, "MAY", out_dir=folder).collect()
+    assert [tuple(r) for r in follow_up] == [("C3", "unknown", None, "sms")]
+    invalid = jobs.split_quarantine(spark, Warehouse(wh.sources, AS_OF), out_dir=folder)
+    assert {r.transaction_id for r in invalid.collect()} == {"T5", "T6", "T8"}
