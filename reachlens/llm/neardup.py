@@ -24,6 +24,8 @@ from reachlens.session import written
 BANDS, ROWS = 32, 4
 #: Shingles compared in one task; larger groups of candidates are tiled.
 TILE = 1_000_000
+#: Shingles that a document counts for at least, as a task also holds a value per pair of documents.
+LEAST_SHINGLES = 250
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -180,6 +182,17 @@ def _links(members: DataFrame, width: int, least: tuple[int, int]) -> DataFrame:
                           "a bigint, b bigint"))
 
 
+def tile_counts(sized: DataFrame) -> DataFrame:
+    """Number of blocks, ``tiles``, that the documents of each ``cluster`` are dealt into.
+
+    ``sized`` has ``cluster`` and ``n_shingles`` of every candidate.  Two
+    blocks meet in a task, so both their shingles and their documents are bounded.
+    """
+    load = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
+    tiles = sized.groupBy("cluster").agg(F.ceil(load / (TILE / 2)).cast("bigint").alias("tiles"))
+    return tiles.withColumn("tiles", F.when(F.col("tiles") <= 2, 1).otherwise(F.col("tiles")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least: tuple[int, int] = (80, 100)) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -205,10 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: tuple[int, int] = (8
     clusters = connected_components(near, "doc_id", "least").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     sized = written(clusters.join(first.select("doc_id", "n_shingles"), "doc_id"), "clusters")
-    tiles = sized.groupBy("cluster").agg(
-        F.ceil(F.sum("n_shingles") / (TILE / 2)).cast("bigint").alias("tiles"))
-    members = sized.select("doc_id", "cluster").join(
-        tiles.withColumn("tiles", F.when(F.col("tiles") <= 2, 1).otherwise(F.col("tiles"))), "cluster")
+    members = sized.select("doc_id", "cluster").join(tile_counts(sized), "cluster")
     # candidates grow with the corpus, so they are never broadcast
     texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     linked = connected_components(_links(texts, width, least)).select(

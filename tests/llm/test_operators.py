@@ -214,6 +214,17 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
         assert [rows[i].component_id for i in range(len(texts))] == group
 
 
+def test_tiles_bound_documents_and_shingles(spark):
+    """Two blocks, which meet in a task, hold about 4000 documents and a million shingles at most."""
+    sizes = {1: (20_000, 50), 2: (4_000, 50), 3: (1_000, 5_000)}
+    sized = None
+    for cluster, (count, shingles) in sizes.items():
+        part = spark.range(count).select(F.lit(cluster).alias("cluster"),
+                                         F.lit(shingles).cast("bigint").alias("n_shingles"))
+        sized = part if sized is None else sized.unionByName(part)
+    assert {r.cluster: r.tiles for r in neardup.tile_counts(sized).collect()} == {1: 10, 2: 1, 3: 10}
+
+
 def test_sketches_estimate_similarity():
     numbers = np.random.default_rng(3).integers(0, 1 << 63, 2000).astype(np.uint64)
     a, b = neardup.sketch(numbers[:1500]), neardup.sketch(numbers[500:])
