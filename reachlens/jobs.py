@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reachlens.params import DEFAULT_CAMPAIGN, resolve_as_of
 from reachlens.session import shared_dir
-from reachlens.sources.raw import EVENT_FEEDS, load_sources
+from reachlens.sources.raw import load_sources
 from reachlens.sources.sinks import publish_table
 from reachlens.streaming import incremental
 from reachlens.plans import analytics, approx, attribution, linked, propensity, quality, reports, warehouse
@@ -542,18 +542,11 @@ def upsert_campaign_events_incremental(spark: SparkSession, root: str,
 def refresh_conversion_mart_incremental(spark: SparkSession, root: str,
                                         cutoff: str | None = None, as_of: str | None = None,
                                         out_dir: str | None = None) -> DataFrame:
-    """The conversion mart refreshed day by day, rewriting only pairs that change.
-
-    Without a ``cutoff``, the last two weeks of arrivals are applied by day.
-    """
+    """The conversion mart refreshed day by day, rewriting only pairs that change."""
     as_of = resolve_as_of(spark, as_of)
-    sources = load_sources(spark, root)
-    if cutoff is None:
-        newest = [sources[feed].agg(F.max("ingested_at")).first()[0] for feed in EVENT_FEEDS]
-        last = max(filter(None, newest), default=datetime.fromisoformat(as_of))
-        cutoff = str(last - timedelta(days=14))
     state = incremental.refresh_by_arrival_day(
-        spark, sources, _output(spark, "refresh_mart", out_dir), as_of, cutoff)
+        spark, load_sources(spark, root), _output(spark, "refresh_mart", out_dir), as_of,
+        _cutoff(as_of, cutoff))
     return state.mart.read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reachlens import jobs
 from reachlens.plans import warehouse
 from reachlens.plans.models import Warehouse
 from reachlens.sources.raw import MissingColumnError, conform
+from reachlens.streaming import incremental
 
 
 def _scratch():
@@ -42,6 +44,20 @@ def test_incremental_mart_equals_batch_mart(spark, sample):
     assert _same(got, jobs.mart_campaign_conversion(spark, sample))
 
 
+def test_mart_refresh_applies_the_last_week_by_day(spark, sample, monkeypatch):
+    """Without a cutoff, all that arrives from a week before the clock on comes in daily batches."""
+    cutoffs = []
+
+    def refresh(spark, sources, folder, as_of, cutoff):
+        cutoffs.append(cutoff)
+        return SimpleNamespace(mart=SimpleNamespace(read=lambda: None))
+
+    monkeypatch.setattr(incremental, "refresh_by_arrival_day", refresh)
+    jobs.refresh_conversion_mart_incremental(spark, sample, as_of="2026-07-01 00:00:00",
+                                             out_dir=_scratch())
+    assert cutoffs == ["2026-06-24 00:00:00"]
+
+
 def test_partitioned_export_reads_back_the_facts(spark, sample):
     out = _scratch()
     counts = jobs.export_partitioned_facts(spark, sample, out_dir=out)
