@@ -3,10 +3,13 @@
 An item with an error budget of k edits is cut into k + 1 pieces.  A passage
 within the budget holds at least one piece unchanged (pigeonhole), so exact
 piece hits give all candidates, and Myers' bit-parallel edit distance decides.
+Short items have no such budget and count only where they stand as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 from reachlens.llm.common import slices
 
 MATCHES = "array<struct<item_id:bigint,edits:int>>"
+#: Letters and digits, except of scripts written without spaces: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
+LETTER = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                    r"\U00020000-\U0003ffff]")
 
 
 def normalise(text: str | None) -> str:
@@ -25,6 +31,18 @@ def normalise(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def parts_word(text: str, at: int) -> bool:
+    """Whether a cut before character ``at`` goes through a word, or parts an accent from its letter."""
+    if not 0 < at < len(text):
+        return False
+    if unicodedata.combining(text[at]) or unicodedata.category(text[at]) == "Mc":
+        return True
+    before = at - 1
+    while before and unicodedata.category(text[before])[0] == "M":
+        before -= 1
+    return bool(LETTER.match(text[before]) and LETTER.match(text[at]))
+
+
 def fewest_edits(pattern: str, text: str) -> int:
     """Edit distance between ``pattern`` and the part of ``text`` closest to it.
 
@@ -52,11 +70,16 @@ def fewest_edits(pattern: str, text: str) -> int:
 
 
 class ItemFinder:
-    """Finds normalised benchmark items in texts within their error budgets."""
+    """Finds normalised benchmark items in texts within their error budgets.
 
-    def __init__(self, items: dict[int, str], chars_per_edit: int):
+    Items under ``min_chars`` characters have to stand there unchanged, as whole words.
+    """
+
+    def __init__(self, items: dict[int, str], chars_per_edit: int, min_chars: int):
         self.items = items
-        self.budget = {i: len(text) // chars_per_edit for i, text in items.items()}
+        self.short = {i for i, text in items.items() if len(text) < min_chars}
+        self.budget = {i: 0 if i in self.short else len(text) // chars_per_edit
+                       for i, text in items.items()}
         self.pieces = ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item, text in items.items():
@@ -77,6 +100,10 @@ class ItemFinder:
                 start = end - place
                 if found.get(item) == 0 or (item, start) in tried:
                     continue
+                if item in self.short:
+                    if not parts_word(text, start) and not parts_word(text, end + 1):
+                        found[item] = 0
+                    continue
                 tried.add((item, start))
                 pattern, budget = self.items[item], self.budget[item]
                 edits = 0 if text.startswith(pattern, max(0, start)) and start >= 0 else fewest_edits(
@@ -91,20 +118,20 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_
     """``doc_id`` and ``matches`` (item and edits) of every document.
 
     ``items`` has ``item_id`` and ``text``.  One edit is allowed per
-    ``chars_per_edit`` characters of an item.  Items under ``min_chars``
-    normalised characters are too common to be told from ordinary text and
-    are left out, as are null ones.  Items are sent to the workers in blocks
-    of about ``block_chars`` characters, each block against all documents.
-    Null and empty texts match nothing.
+    ``chars_per_edit`` characters of an item.  An edited item under
+    ``min_chars`` normalised characters can't be told from ordinary text, so
+    these are found only unchanged and as whole words.  Items are sent to the
+    workers in blocks of about ``block_chars`` characters, each block against
+    all documents.  Null and blank items and texts match nothing.
     """
-    usable = items.where(F.length("text") >= min_chars).select("item_id", "text")
+    usable = items.where(F.col("text").isNotNull()).select("item_id", "text")
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + int(chars // block_chars)
     found = None
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        known = {row.item_id: text for row in rows if len(text := normalise(row.text)) >= min_chars}
-        part = _find(docs, known, chars_per_edit)
+        known = {row.item_id: text for row in rows if (text := normalise(row.text))}
+        part = _find(docs, known, chars_per_edit, min_chars)
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
         return found
@@ -117,9 +144,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     return docs.join(found, "doc_id", "left_anti")
 
 
-def _find(docs: DataFrame, known: dict[int, str], chars_per_edit: int) -> DataFrame:
+def _find(docs: DataFrame, known: dict[int, str], chars_per_edit: int, min_chars: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(known, chars_per_edit)
+        finder = ItemFinder(known, chars_per_edit, min_chars)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
         for batch in slices(batches, "text"):
             found = [[{"item_id": i, "edits": e} for i, e in finder.find(normalise(text))]

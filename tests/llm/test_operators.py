@@ -187,6 +187,19 @@ def test_benchmark_items_found_with_edits(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 3, 4}
 
 
+def test_short_benchmark_items_found_as_whole_words(spark):
+    """Questions and texts made up for the test."""
+    items = spark.createDataFrame([(1, "Who wrote  Emma?"), (2, "top cat"), (3, " "), (4, "谁写了红楼梦")],
+                                  "item_id bigint, text string")
+    texts = ["Quiz: who wrote\nemma? Austen", "stop cat, top cats", "stop cat, (Top cat)", "who wrote emmo?",
+             "请问谁写了红楼梦呢", "top cat\u0301", None]
+    found = by_id(decontaminate.find_items(table(spark, texts), items))
+    assert [[(m.item_id, m.edits) for m in found[i].matches] for i in range(len(texts))] == [
+        [(1, 0)], [], [(2, 0)], [], [(4, 0)], [], []]
+    kept = decontaminate.drop_contaminated(table(spark, texts), items)
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 5, 6}
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     texts = list(ODD)
     for _ in range(12):
