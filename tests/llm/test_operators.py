@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reachlens.llm import (
     chat, decontaminate, language, neardup, packing, pii, quality, repeats, toxicity, warc,
 )
@@ -200,6 +201,16 @@ def test_short_benchmark_items_found_as_whole_words(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 3, 5, 6}
 
 
+def test_repeated_documents_stay_once(spark):
+    """One row per id and text stays, and a second text under an id is judged by itself."""
+    a, b, c = words(60), words(60), words(60)
+    rows = [(1, a), (1, a), (1, c), (2, b), (3, a), (4, c), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (1, c), (2, b), (5, None)])
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     texts = list(ODD)
     for _ in range(12):
