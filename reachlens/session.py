@@ -71,3 +71,37 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made, on whatever file system holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class Scratch:
+    """Intermediate tables of one job, deleted when its ``with`` block ends.
+
+    Each is written once to the shared folder and read back, as ``written``
+    does.  A result that is still to be read after the block must not depend
+    on them; write that with ``written``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = os.path.join(shared_dir(spark), "scratch", uuid.uuid4().hex)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.folder, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete one table early, to free its space."""
+        delete_folder(self.spark, os.path.join(self.folder, name))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        delete_folder(self.spark, self.folder)
