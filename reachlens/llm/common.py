@@ -38,3 +38,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         step = max(1, int(batch.num_rows * max_bytes / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+
+
+def count_words(text: str) -> Column:
+    """Runs of characters other than ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")

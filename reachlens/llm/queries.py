@@ -6,6 +6,7 @@ Every function takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm import (
-    chat, decontaminate, language, neardup, packing, pii, quality, repeats, toxicity, warc,
+    chat, codes, curriculum, decontaminate, language, neardup, packing, pii, quality, repeats,
+    toxicity, warc,
 )
 from reachlens.llm.common import fold_of
 from reachlens.session import shared_dir, written
@@ -128,3 +130,24 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
         F.sha2(turns, 256).alias("turns_sha256"), F.length(learned).cast("bigint").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector as 16 codebook numbers, with its error and that of its label."""
+    coded, books = codes.compress(_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    # stored, so that Spark knows its size before it joins a label that most vectors share
+    per_label = written(coded.groupBy(F.col("label").alias("same_label")).agg(
+        F.sum("error").alias("label_error")), "label_errors")
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+#: Large sources come early, small ones late.
+SHARES = (curriculum.Share(5, (3.0, 2.0, 1.0)), curriculum.Share(2), curriculum.Share(1, (1.0, 4.0)))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes, in training order."""
+    return curriculum.mix_sources(_table(spark, root, "documents"), SHARES, repeats=3)
