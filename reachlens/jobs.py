@@ -15,20 +15,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.params import DEFAULT_CAMPAIGN, resolve_as_of
-from reachlens.session import shared_dir
-from reachlens.sources.raw import load_sources
-from reachlens.sources.sinks import publish_table
+from reachlens.session import Scratch, shared_dir
+from reachlens.sources.raw import EVENT_FEEDS, FEEDS, load_sources
+from reachlens.sources.releases import publish_table, releases
 from reachlens.streaming import incremental
-from reachlens.plans import analytics, approx, attribution, linked, propensity, quality, reports, warehouse
-from reachlens.plans.models import (
-    DIMENSION_TABLES, FACT_TABLES, MART_TABLES, STAGING_TABLES, Warehouse,
+from reachlens.plans import (
+    analytics, approx, attribution, linked, propensity, quality, reports, rules, timeline, warehouse,
 )
+from reachlens.plans.campaign_reports import all_campaign_reports
+from reachlens.plans.models import STAGING_TABLES, Warehouse
 
 
 def _wh(spark: SparkSession, root: str | Warehouse, as_of: str | None) -> Warehouse:
@@ -314,25 +316,44 @@ CHECK_SCHEMA = ("model string, test string, column_name string, severity string,
                 "failures bigint, status string")
 
 
-def check_suite(spark: SparkSession, root: str, as_of: str | None = None,
-                out_dir: str | None = None) -> DataFrame:
+def check_suite(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The 31 declared tests over the built tables, graded PASS, WARN or ERROR.
 
-    The tables are published layer by layer and tested as stored, so each
-    test scans a table instead of recomputing its lineage.
+    The tables are written layer by layer and tested as stored, so each test
+    scans a table instead of recomputing its lineage.  They are deleted afterwards.
     """
-    result = warehouse.build_warehouse(spark, _wh(spark, root, as_of),
-                                       _output(spark, "check_suite", out_dir),
-                                       stop_on_error=False)
+    with Scratch(spark) as scratch:
+        result = warehouse.build_layers(_wh(spark, root, as_of), scratch.folder, stop_on_error=False)
     return spark.createDataFrame(result.checks, CHECK_SCHEMA)
 
 
 def build_warehouse(spark: SparkSession, root: str, as_of: str | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Build and test the whole warehouse; one row per published table with its rows."""
-    result = warehouse.build_warehouse(spark, _wh(spark, root, as_of),
-                                       _published(spark, out_dir))
-    return result.row_counts
+    return warehouse.build_warehouse(spark, _wh(spark, root, as_of),
+                                     _published(spark, out_dir)).row_counts(spark)
+
+
+def warehouse_release_changes(spark: SparkSession, root: str, cutoff: str = "2026-06-01 00:00:00",
+                              as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Publish the warehouse as known at ``cutoff``, replace it with the present one, report what changed.
+
+    Only messages and transactions have a time of arrival; other feeds count whole in both.
+    """
+    folder = _published(spark, out_dir)
+    present = _wh(spark, root, as_of)
+    known = {feed: incremental.arrived_before(present.sources[feed], cutoff) for feed in EVENT_FEEDS}
+    for sources in ({**{feed: present.sources[feed] for feed in FEEDS}, **known}, present.sources):
+        warehouse.build_warehouse(spark, Warehouse(sources, present.as_of), folder)
+    return warehouse.release_changes(spark, *releases(spark, folder)[-2:])
+
+
+def published_campaign_reports(spark: SparkSession, root: str, as_of: str | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Publish the warehouse and answer the five campaign questions for every campaign from it."""
+    folder = _published(spark, out_dir)
+    warehouse.build_warehouse(spark, _wh(spark, root, as_of), folder)
+    return all_campaign_reports(Warehouse.from_published(spark, folder, as_of))
 
 
 def ingest_raw_feeds(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -511,6 +532,24 @@ def campaign_cost_per_conversion(spark: SparkSession, root: str,
                                                     wh.mart_campaign_conversion)
 
 
+def conversion_rule_comparison(spark: SparkSession, root: str, installments: Sequence[int] = (3, 6, 12),
+                               post_days: Sequence[int] = (0, 7, 21), as_of: str | None = None) -> DataFrame:
+    """Conversion of every campaign for each number of instalments and days of attribution."""
+    wh = _wh(spark, root, as_of)
+    return rules.conversion_rule_comparison(wh.mart_campaign_conversion, wh.transactions, installments, post_days)
+
+
+def restated_campaign_metrics(spark: SparkSession, root: str, days_after: Sequence[int] = (0, 7, 30),
+                              as_of: str | None = None) -> DataFrame:
+    """Each campaign's figures as known some days after its end, beside the final ones."""
+    wh = _wh(spark, root, as_of)
+    events, transactions = [incremental.version_periods(
+        incremental.stage_rows(wh.sources[feed], feed, wh.as_of, (timeline.ARRIVED,)), feed) for feed in EVENT_FEEDS]
+    return timeline.restated_campaign_metrics(
+        wh.stg_campaigns, timeline.known_sends(events, wh.stg_campaigns, wh.stg_customers),
+        timeline.known_purchases(transactions, wh.stg_campaigns), days_after)
+
+
 # incremental maintenance
 def _cutoff(as_of: str, cutoff: str | None) -> str:
     """Rows that arrive from here on are applied one calendar day at a time: by default, a week."""
@@ -551,8 +590,9 @@ def refresh_conversion_mart_incremental(spark: SparkSession, root: str,
 
 
 # published models: the same results, written as tables replaced in full and read back
-def _publish(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    return publish_table(df, os.path.join(_published(spark, out_dir), name))
+def _publish(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
+             check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    return publish_table(df, os.path.join(_published(spark, out_dir), name), check=check)
 
 
 def publish_dim_customer(spark: SparkSession, root: str, as_of: str | None = None,
@@ -586,13 +626,14 @@ def publish_mart_campaign_conversion(spark: SparkSession, root: str, as_of: str
 
     Raises ``QualityGateError`` when a key column is NULL or a pair repeats.
     """
-    stored = _publish(spark, _wh(spark, root, as_of).mart_campaign_conversion,
-                      "mart_campaign_conversion", out_dir)
-    results = quality.suite_checks({"mart_campaign_conversion": stored}).collect()
-    failed = [f"{r.test}({r.column_name})" for r in results if r.status == "ERROR"]
-    if failed:
-        raise warehouse.QualityGateError("mart key checks failed: " + ", ".join(failed))
-    return stored
+    def check(stored: DataFrame) -> None:
+        results = quality.suite_checks({"mart_campaign_conversion": stored}).collect()
+        failed = [f"{r.test}({r.column_name})" for r in results if r.status == "ERROR"]
+        if failed:
+            raise warehouse.QualityGateError("mart key checks failed: " + ", ".join(failed), results)
+
+    return _publish(spark, _wh(spark, root, as_of).mart_campaign_conversion,
+                    "mart_campaign_conversion", out_dir, check)
 
 
 def split_quarantine(spark: SparkSession, root: str, as_of: str | None = None,

@@ -138,13 +138,16 @@ def campaign_audience(engagement: DataFrame, campaigns: DataFrame) -> DataFrame:
                               "end_date", "has_opened", "has_clicked", "first_sent_at"))
 
 
-def qualifying_purchases(transactions: DataFrame) -> DataFrame:
-    """Valid three-instalment purchases with a known customer: what can convert."""
+def qualifying_purchases(transactions: DataFrame, *keep: str) -> DataFrame:
+    """Valid three-instalment purchases with a known customer: what can convert.
+
+    ``keep`` names further columns to pass on.
+    """
     return (transactions
             .filter(F.col("is_valid_transaction") & F.col("is_3_installments")
                     & F.col("customer_id").isNotNull())
             .select("transaction_id", "customer_id", "transaction_date", "transaction_day",
-                    "amount", "merchant_id", "card_id"))
+                    "amount", "merchant_id", "card_id", *keep))
 
 
 def attributed_transactions(audience: DataFrame, transactions: DataFrame,
@@ -280,26 +283,3 @@ SELECT e.event_id, e.campaign_id, e.customer_id, e.event_date,
 FROM stg_campaign_events e
 LEFT JOIN stg_campaigns c ON c.campaign_id = e.campaign_id
 """
-
-ATTRIBUTION_POST_WINDOW_SQL = """
-WITH extended AS (
-  SELECT a.campaign_id, a.customer_id, count(*) AS num_txn,
-         CAST(sum(t.amount) AS DECIMAL(38, 2)) AS amount
-  FROM campaign_audience a
-  JOIN fact_transaction t
-    ON t.customer_id = a.customer_id
-   AND t.is_valid_transaction AND t.is_3_installments
-   AND t.transaction_day BETWEEN a.start_date AND a.end_date + INTERVAL 21 DAY
-  GROUP BY a.campaign_id, a.customer_id
-)
-SELECT a.campaign_id, a.campaign_name, a.customer_id, a.start_date, a.end_date, a.first_sent_at,
-       true AS is_impacted,
-       coalesce(a.has_opened, false) AS has_opened,
-       coalesce(a.has_clicked, false) AS has_clicked,
-       coalesce(a.has_opened, false) OR coalesce(a.has_clicked, false) AS has_interacted,
-       p.campaign_id IS NOT NULL AS is_converted,
-       CAST(coalesce(p.num_txn, 0) AS BIGINT) AS num_valid_3cuota_txn,
-       CAST(coalesce(p.amount, 0) AS DECIMAL(38, 2)) AS amount_3cuota_clp
-FROM campaign_audience a
-LEFT JOIN extended p USING (campaign_id, customer_id)
-"""

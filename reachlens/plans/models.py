@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachlens.params import resolve_as_of
 from reachlens.plans import marts, staging
 from reachlens.sources.raw import Feeds
+from reachlens.sources.releases import current_release
 
 
 class Warehouse:
@@ -35,8 +36,12 @@ class Warehouse:
     @classmethod
     def from_published(cls, spark: SparkSession, folder: str, as_of: str | None = None,
                        fmt: str = "parquet") -> "Warehouse":
-        """Read the tables that a build published under ``folder``; no raw feed is read."""
+        """Read the tables that a build last published under ``folder``; no raw feed is read.
+
+        All of them come from one release, also if another is published meanwhile.
+        """
         stored = cls({}, resolve_as_of(spark, as_of))
+        folder = current_release(spark, folder)
         for name in (*STAGING_TABLES, *DIMENSION_TABLES, *FACT_TABLES, *MART_TABLES):
             stored.substitute(name, spark.read.format(fmt).load(os.path.join(folder, name)))
         return stored

@@ -114,8 +114,6 @@ def reference_models() -> dict[str, tuple[str, tuple[str, ...]]]:
                              ("stg_transactions", "dim_customer", "dim_merchant", "stg_cards")),
         "fact_campaign_event": (marts.FACT_CAMPAIGN_EVENT_SQL,
                                 ("stg_campaign_events", "stg_campaigns", "dim_customer")),
-        "attribution_post_window": (marts.ATTRIBUTION_POST_WINDOW_SQL,
-                                    ("campaign_audience", "fact_transaction")),
         "report_conversion_by_attribute": (reports.REPORT_CONVERSION_BY_ATTRIBUTE_SQL,
                                            ("mart_campaign_conversion", "dim_customer")),
         "campaign_metrics": (reports.CAMPAIGN_METRICS_SQL, ("mart_campaign_conversion",)),

@@ -9,6 +9,8 @@ result never depends on arrival order or partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +110,8 @@ def stg_campaigns(raw: DataFrame) -> DataFrame:
     return keep_first(drop_blank_keys(typed, "campaign_id"), "campaign_id", "start_date")
 
 
-def type_campaign_events(raw: DataFrame) -> DataFrame:
-    """Typed, normalised campaign events, before deduplication."""
+def type_campaign_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed, normalised campaign events, before deduplication; ``keep`` names raw columns to add."""
     parsed = raw.select(
         clean("event_id").alias("event_id"),
         blank_to_null(clean("campaign_id")).alias("campaign_id"),
@@ -117,6 +119,7 @@ def type_campaign_events(raw: DataFrame) -> DataFrame:
         safe_timestamp("event_date").alias("event_date"),
         lower_clean("event_type").alias("event_type"),
         lower_clean("channel").alias("channel"),
+        *keep,
     )
     return parsed.withColumn("is_valid_event_type", in_domain("event_type", EVENT_TYPES))
 
@@ -131,9 +134,12 @@ def stg_campaign_events(raw: DataFrame) -> DataFrame:
     return keep_latest(typed, "event_id", "event_date")
 
 
-def type_transactions(raw: DataFrame, as_of: str, installments: int = 3) -> DataFrame:
+def type_transactions(raw: DataFrame, as_of: str, installments: int = 3,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Typed, normalised transactions with their flags, before deduplication.
 
+    ``keep`` names raw columns to add.
+
     Parsing and flagging are two projections: every text value is parsed
     once, and the flags then read the parsed columns instead of parsing again.
     """
@@ -150,6 +156,7 @@ def type_transactions(raw: DataFrame, as_of: str, installments: int = 3) -> Data
         .alias("transaction_status"),
         map_domain(lower_clean("transaction_type"), TRANSACTION_TYPES, UNKNOWN)
         .alias("transaction_type"),
+        *keep,
     )
     bad_amount = invalid_amount("amount")
     bad_date = invalid_date("transaction_date", as_of)

@@ -1,4 +1,4 @@
-"""Sinks: views, tables replaced in full, and day-partitioned exports."""
+"""Sinks: views and day-partitioned exports."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachlens.sources.releases import publish_table
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a lazy model as a temporary view."""
@@ -14,21 +16,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, path: str, fmt: str = "parquet",
-                  partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` in full and return it read back.
-
-    Reading back cuts the lineage: later checks and models scan the written
-    files instead of recomputing the whole chain, and the files survive the
-    loss of any executor.
-    """
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "static").save(path)
-    return df.sparkSession.read.format(fmt).load(path)
-
-
 def write_partitioned(df: DataFrame, path: str, day: str,
                       cluster_by: Sequence[str] = (), unique_by: Sequence[str] = (),
                       fmt: str = "parquet") -> DataFrame:

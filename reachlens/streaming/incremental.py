@@ -15,6 +15,7 @@ failure sees the same staged rows and gives the same result.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,10 @@ from reachlens.functions.columns import hour_start
 from reachlens.operators.frames import drop_blank_keys, keep_top
 from reachlens.operators.keyed import CounterTable, GroupTable, WinnerTable
 from reachlens.plans import marts, staging
+from reachlens.plans.timeline import ARRIVED, NEVER, current_periods
 from reachlens.session import written
 from reachlens.sources.raw import raw_schema
-from reachlens.sources.sinks import publish_table
+from reachlens.sources.releases import publish_table
 
 # Staged event feeds: their key, the timestamp deciding the winner, and the staging step.
 STAGED_FEEDS = {
@@ -36,16 +38,29 @@ STAGED_FEEDS = {
 }
 
 
-def stage_rows(raw: DataFrame, feed: str, as_of: str) -> DataFrame:
-    """Typed rows of one batch with blank keys dropped (not yet deduplicated)."""
+def stage_rows(raw: DataFrame, feed: str, as_of: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of one batch with blank keys dropped (not yet deduplicated).
+
+    ``keep`` names raw columns to add.
+    """
     key, _ = STAGED_FEEDS[feed]
     if feed == "raw_transactions":
-        typed = staging.type_transactions(raw, as_of)
+        typed = staging.type_transactions(raw, as_of, keep=keep)
     else:
-        typed = staging.type_campaign_events(raw)
+        typed = staging.type_campaign_events(raw, keep)
     return drop_blank_keys(typed, key)
 
 
+def version_periods(staged: DataFrame, feed: str) -> DataFrame:
+    """When each staged row was the current version of its key.
+
+    Rows without a time of arrival count as arriving after all others.
+    """
+    key, ts = STAGED_FEEDS[feed]
+    arrived = F.coalesce(ARRIVED, F.lit(NEVER).cast("timestamp_ntz"))
+    return current_periods(staged.withColumn(ARRIVED, arrived), key, [F.desc_nulls_last(ts)])
+
+
 def staged_schema(spark: SparkSession, feed: str, as_of: str) -> T.StructType:
     """Schema of a staged feed, derived from the staging step itself."""
     empty = spark.createDataFrame([], raw_schema(feed))
@@ -103,7 +118,8 @@ def arrived_on(raw: DataFrame, day) -> DataFrame:
 
 
 def arrived_before(raw: DataFrame, cutoff: str) -> DataFrame:
-    return raw.filter(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    """Rows that arrived before ``cutoff``; those without a time of arrival belong to the first batch."""
+    return raw.filter(F.col("ingested_at").isNull() | (F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")))
 
 
 def upsert_by_arrival_day(spark: SparkSession, raw: DataFrame, feed: str, folder: str,
@@ -131,19 +147,11 @@ MART_SCHEMA = T.StructType([
 ])
 
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("campaign_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()), T.StructField("num_valid_3cuota_txn", T.LongType()),
-    T.StructField("amount_3cuota_clp", T.DecimalType(38, 2)),
-])
-
-
 class ConversionState:
     """The conversion mart maintained from event and transaction batches.
 
     Customers, cards and campaigns are static inputs, published once when
-    the state is created.  ``alerts`` keeps one row per pair, written by the
-    batch in which the pair first converted.
+    the state is created.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sources: dict[str, DataFrame],
@@ -160,8 +168,6 @@ class ConversionState:
         self.transactions = StagedFeed(spark, folder, "raw_transactions", as_of)
         self.mart = GroupTable(spark, os.path.join(folder, "mart_campaign_conversion"),
                                MART_SCHEMA, ["campaign_id", "customer_id"], ["customer_id"])
-        self.alerts = WinnerTable(spark, os.path.join(folder, "conversion_alerts"), ALERT_SCHEMA,
-                                  ["campaign_id", "customer_id"], [F.asc("batch_id")])
 
     def affected_customers(self, staged_events: DataFrame,
                            staged_txns: DataFrame | None = None) -> DataFrame:
@@ -183,14 +189,11 @@ class ConversionState:
         """Apply one batch of raw events and transactions."""
         staged_events = self.events.stage(raw_events)
         staged_txns = self.transactions.stage(raw_transactions)
-        if not (self.alerts.applied(batch_id) and self.mart.applied(batch_id)):
+        if not self.mart.applied(batch_id):
             affected = self.affected_customers(staged_events, staged_txns)
             rows = written(self.mart_rows(self.events.current_for(staged_events, affected),
                                           self.transactions.current_for(staged_txns, affected)),
                            "mart_rows")
-            # the alerts' order keeps a pair's first one, so a later conversion changes nothing
-            self.alerts.merge(rows.filter(F.col("is_converted")).withColumn(
-                "batch_id", F.lit(batch_id).cast("long")).select(ALERT_SCHEMA.fieldNames()), batch_id)
             self.mart.replace(affected, rows, batch_id)
         self.events.table.merge(staged_events, batch_id)
         self.transactions.table.merge(staged_txns, batch_id)

@@ -13,6 +13,7 @@ from reachlens import jobs
 from reachlens.plans import warehouse
 from reachlens.plans.models import Warehouse
 from reachlens.sources.raw import MissingColumnError, conform
+from reachlens.sources.releases import current_release
 from reachlens.streaming import incremental
 
 
@@ -65,7 +66,7 @@ def test_partitioned_export_reads_back_the_facts(spark, sample):
     for name in ("fact_transaction", "fact_campaign_event"):
         assert _same(warehouse.read_partitioned_fact(spark, out, name),
                      getattr(jobs, name)(spark, sample))
-    days = sorted(d for d in os.listdir(os.path.join(out, "fact_transaction")) if "=" in d)
+    days = sorted(os.listdir(current_release(spark, os.path.join(out, "fact_transaction"))))
     assert any("__HIVE_DEFAULT_PARTITION__" in d for d in days)
 
 
@@ -82,13 +83,13 @@ def test_build_stops_on_an_error_and_reruns_clean(spark, sample):
     broken = wh.stg_customers.unionByName(wh.stg_customers.limit(1))
     wh.substitute("stg_customers", broken)
     out = _scratch()
-    result = warehouse.build_warehouse(spark, wh, out)
-    assert result.stopped_after == "staging"
-    assert not os.path.exists(os.path.join(out, "dim_customer"))
-    assert any(r[1] == "unique" and r[5] == "ERROR" for r in result.checks)
+    with pytest.raises(warehouse.QualityGateError, match="staging") as error:
+        warehouse.build_warehouse(spark, wh, out)
+    assert os.listdir(out) == []
+    assert any(r[1] == "unique" and r[5] == "ERROR" for r in error.value.checks)
     rerun = warehouse.build_warehouse(spark, Warehouse.from_path(spark, sample), out)
-    assert rerun.stopped_after is None
-    assert {r.table_name for r in rerun.row_counts.collect()} >= {"mart_campaign_conversion"}
+    assert all(r[5] != "ERROR" for r in rerun.checks)
+    assert {r.table_name for r in rerun.row_counts(spark).collect()} >= {"mart_campaign_conversion"}
 
 
 def test_organic_baseline_is_empty_for_an_invalid_campaign(spark, sample):

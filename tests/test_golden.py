@@ -107,6 +107,14 @@ def test_conversion_mart(wh):
             overlap.amount_3cuota_clp) == (False, True, 2, Decimal("601.00"))
 
 
+def test_attribution_after_the_end(wh):
+    """T3 falls one day after the first campaign; nobody else bought later."""
+    rows = {(r.campaign_id, r.customer_id): (r.num_valid_3cuota_txn, r.amount_3cuota_clp)
+            for r in wh.mart_with_post_window(1).collect()}
+    assert rows == {("MAY", "C1"): (3, Decimal("701.00")), ("MAY", "C2"): (1, Decimal("50.00")),
+                    ("MAY", "C3"): (0, Decimal("0.00")), ("OVL", "C1"): (2, Decimal("601.00"))}
+
+
 def test_reports(wh):
     mart = wh.mart_campaign_conversion
     assert tuple(reports.report_conversion_summary(mart, "MAY").first()) == (3, 2, 2, 66.67)

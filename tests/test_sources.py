@@ -8,7 +8,8 @@ import tempfile
 import pytest
 
 from reachlens.sources.raw import MissingColumnError, load_sources, read_raw
-from reachlens.sources.sinks import publish_table, publish_view
+from reachlens.sources.releases import publish_table
+from reachlens.sources.sinks import publish_view
 
 # An invented merchants file: a quoted name with an escaped quote and a comma,
 # an empty field, padding and a very long name.
