@@ -15,6 +15,7 @@ import corpus_pipeline
 from reachlens.llm import (
     chat, decontaminate, language, neardup, packing, pii, quality, repeats, toxicity, warc,
 )
+from reachlens.session import Scratch
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, label string"
 RNG = random.Random(5)
@@ -256,22 +257,57 @@ def test_sketches_estimate_similarity():
     assert (neardup.sketch(numbers[:1]) != 0).all()
 
 
-@pytest.mark.parametrize("length", [60, 101])
-def test_repeats_match_brute_force(spark, length):
-    shared = words(40)
-    texts = [*ODD, *(words(30) + " " + shared[:RNG.randint(50, 200)] + words(20) for _ in range(12)),
-             "ab" * 200, shared, shared, "ö" * 150]
+def kept_by_brute_force(texts, length):
+    """Each text without the strings that start anywhere else too, and the number of removed runs."""
     parts = [(t or "").encode() for t in texts]
     seen = Counter(p[i:i + length] for p in parts for i in range(len(p) - length + 1))
-    rows = by_id(repeats.remove_repeats(table(spark, texts), length))
-    for i, part in enumerate(parts):
+    for part in parts:
         gone = [False] * len(part)
         for start in range(len(part) - length + 1):
             if seen[part[start:start + length]] > 1:
                 gone[start:start + length] = [True] * length
         runs = sum(g and not before for g, before in zip(gone, [False, *gone]))
-        assert bytes(rows[i].kept_bytes) == bytes(b for b, g in zip(part, gone) if not g)
-        assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans) == (len(part), sum(gone), runs)
+        yield len(part), sum(gone), runs, bytes(b for b, g in zip(part, gone) if not g)
+
+
+@pytest.mark.parametrize("length", [60, 101])
+def test_repeats_match_brute_force(spark, length):
+    shared = words(40)
+    texts = [*ODD, *(words(30) + " " + shared[:RNG.randint(50, 200)] + words(20) for _ in range(12)),
+             "ab" * 200, shared, shared, "ö" * 150]
+    rows = by_id(repeats.remove_repeats(table(spark, texts), length))
+    for i, expected in enumerate(kept_by_brute_force(texts, length)):
+        assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans, bytes(rows[i].kept_bytes)) == expected
+
+
+def test_repeats_around_one_common_passage(spark):
+    """Every text has the passage between words of its own, some begin or end inside it; ids repeat."""
+    passage = words(120)
+    texts = [words(8) + " " + passage[RNG.choice([0, 0, 0, RNG.randint(0, 300)]):RNG.choice([None, RNG.randint(400, 600)])]
+             + " " + words(8) for _ in range(150)]
+    rows = [(i // 2, t, None, "s", None, "x") for i, t in enumerate(texts)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, DOCS).repartition(7), 100).collect()
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found)
+    assert got == sorted((i // 2, *expected) for i, expected in enumerate(kept_by_brute_force(texts, 100)))
+    assert repeats.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_equal_neighbours_across_tasks(spark):
+    """Many tasks for few suffixes, so that equal ones lie on both sides of a boundary."""
+    tokens = [(i, 0, j, False, t // 3, t % 3) for i in range(30) for j, t in enumerate(RNG.choices(range(40), k=2))]
+    count = Counter(t[4:] for t in tokens)
+    suffixes = spark.createDataFrame(tokens, "doc_id bigint, version bigint, first int, known boolean, "
+                                             "token1 bigint, token2 bigint")
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with Scratch(spark) as scratch:
+            found = {(r.doc_id, r.first) for r in repeats._neighbours(suffixes, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert found == {(t[0], t[2]) for t in tokens if count[t[4:]] > 1}
 
 
 def test_chat_spans_and_round_trip(spark):
