@@ -481,8 +481,7 @@ def conversion_propensity_model(spark: SparkSession, root: str,
                                 as_of: str | None = None) -> DataFrame:
     """Propensity to convert for one campaign's audience, trained on earlier campaigns."""
     wh = _wh(spark, root, as_of)
-    return propensity.conversion_propensity(wh.stg_campaigns, wh.campaign_audience,
-                                            wh.mart_campaign_conversion, wh.dim_customer,
+    return propensity.conversion_propensity(wh.mart_campaign_conversion, wh.dim_customer,
                                             wh.transactions, campaign_id)
 
 
@@ -490,7 +489,7 @@ def customer_spend_segments(spark: SparkSession, root: str, k: int = 5,
                             as_of: str | None = None) -> DataFrame:
     """Spending segments of customers with valid spending."""
     wh = _wh(spark, root, as_of)
-    return propensity.customer_spend_segments(wh.transactions, wh.dim_merchant, k)
+    return propensity.customer_spend_segments(wh.dim_customer, wh.transactions, wh.dim_merchant, k)
 
 
 # other readings of a conversion

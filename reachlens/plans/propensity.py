@@ -1,140 +1,152 @@
 """Conversion propensity and spending segments with Spark ML.
 
-Propensity: every audience pair of a campaign that ended before the scored
-campaign starts is a training example (label: converted).  Features are the
-customer's profile and valid spending in the 21 days before the campaign,
-so no example looks at its own outcome window.  A logistic regression,
-trained on the executors, then scores the scored campaign's audience.
-
-Segments: customers with valid spending are clustered with k-means on their
-spending mix across merchant categories, their instalment use and the size
-of their spending.
+Propensity: every mart row of a campaign that ended before the scored campaign
+starts is a training example.  Features are the customer's profile, the
+length of the campaign and all valid spending before it, so no example looks
+at its own outcome.  A logistic regression, trained on the executors, then
+scores the scored campaign's audience.
+
+Segments: customers are clustered with k-means on how their valid spending is
+shared out over merchant categories and on the share paid in instalments.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachlens.plans.analytics import campaign_period_activity, with_category
+from reachlens.plans.marts import AMOUNT_SUM
 from reachlens.session import written
 
 PROFILE_CATEGORIES = ("gender", "risk_segment", "income_range", "customer_status")
-PRE_PERIOD_DAYS = 21
-
-
-def propensity_features(audience: DataFrame, mart: DataFrame, customers: DataFrame,
-                        transactions: DataFrame, days: int = PRE_PERIOD_DAYS) -> DataFrame:
-    """One row per audience pair: label, profile and pre-campaign spending."""
-    pre = (campaign_period_activity(audience, transactions, days)
-           .filter(F.col("period") == "pre")
-           .select("campaign_id", "customer_id",
-                   F.col("num_txn").cast("double").alias("pre_txn"),
-                   F.log1p(F.col("amount").cast("double")).alias("pre_amount_log"),
-                   F.col("num_3_installments").cast("double").alias("pre_3_txn")))
-    labels = mart.select("campaign_id", "customer_id",
-                         F.col("is_converted").cast("double").alias("label"))
-    profile = customers.select("customer_id", *PROFILE_CATEGORIES,
-                               F.coalesce(F.col("age_years").cast("double"), F.lit(-1.0))
-                               .alias("age"),
+NUMBERS = ("age", "cards", "campaign_days", "activity", "relative_activity", "installment_activity", "spend")
+
+
+def earlier_activity(mart: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per mart row: valid transactions, three-instalment ones and spend before the campaign starts.
+
+    Transactions are first summed per customer and the first campaign start
+    after them, so that a customer's history meets each campaign in a few rows.
+    """
+    # one date per campaign, from a list that is maintained by hand
+    starts = sorted(r.start_date for r in mart.select("start_date").distinct().collect())
+    following = F.array_min(F.filter(F.array(*map(F.lit, starts)).cast("array<date>"),
+                                     lambda start: start > F.col("transaction_day")))
+    summed = (transactions.filter(F.col("is_valid_transaction")).select(
+        "customer_id", "amount", "is_3_installments", following.alias("counts_from"))
+        .filter(F.col("customer_id").isNotNull() & F.col("counts_from").isNotNull())
+        .groupBy("customer_id", "counts_from")
+        .agg(F.count("*").alias("txn"), F.count_if("is_3_installments").alias("txn_3"), F.sum("amount").alias("amount")))
+    pairs = mart.select("campaign_id", "customer_id", "start_date")
+    return (pairs.join(summed, "customer_id").filter(F.col("counts_from") <= F.col("start_date"))
+            .groupBy("campaign_id", "customer_id")
+            .agg(*[F.sum(c).cast("double").alias(c) for c in ("txn", "txn_3", "amount")]))
+
+
+def propensity_features(mart: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """One row per mart row: outcome, profile, campaign length and earlier activity.
+
+    Early campaigns have less history before them, so activity is also given
+    relative to the average customer of the same campaign.
+    """
+    profile = customers.select("customer_id", *[F.coalesce(c, F.lit("missing")).alias(c) for c in PROFILE_CATEGORIES],
+                               F.coalesce("age_years", F.lit(-1)).cast("double").alias("age"),
                                F.col("num_cards").cast("double").alias("cards"))
-    return (audience.select("campaign_id", "customer_id", "end_date")
-            .join(labels, ["campaign_id", "customer_id"])
-            .join(pre, ["campaign_id", "customer_id"])
-            .join(profile, "customer_id", "left")
-            .fillna("missing", list(PROFILE_CATEGORIES))
-            .fillna(0.0, ["age", "cards"]))
+    key = ["campaign_id", "customer_id"]
+    rows = (mart.select(*key, "start_date", "end_date", F.col("is_converted").cast("double").alias("label"))
+            .join(earlier_activity(mart, transactions), key, "left").fillna(0.0, ["txn", "txn_3", "amount"])
+            .join(profile, "customer_id"))
+    usual = rows.groupBy("campaign_id").agg(F.avg("txn").alias("usual"))
+    return rows.join(usual, "campaign_id").select(
+        *key, "start_date", "end_date", "label", *PROFILE_CATEGORIES, "age", "cards",
+        (F.datediff("end_date", "start_date") + 1).cast("double").alias("campaign_days"),
+        F.log1p("txn").alias("activity"), F.log1p(F.coalesce(F.try_divide("txn", "usual"), F.lit(0.0))).alias("relative_activity"),
+        F.log1p("txn_3").alias("installment_activity"), F.log1p("amount").alias("spend"))
 
 
 def _propensity_pipeline() -> Pipeline:
     indexed = [f"{c}_idx" for c in PROFILE_CATEGORIES]
     encoded = [f"{c}_vec" for c in PROFILE_CATEGORIES]
     return Pipeline(stages=[
-        StringIndexer(inputCols=list(PROFILE_CATEGORIES), outputCols=indexed,
-                      handleInvalid="keep"),
+        StringIndexer(inputCols=list(PROFILE_CATEGORIES), outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*encoded, "age", "cards", "pre_txn", "pre_amount_log",
-                                   "pre_3_txn"], outputCol="raw_features"),
+        VectorAssembler(inputCols=[*encoded, *NUMBERS], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.3),
     ])
 
 
-def conversion_propensity(campaigns: DataFrame, audience: DataFrame, mart: DataFrame,
-                          customers: DataFrame, transactions: DataFrame,
+def conversion_propensity(mart: DataFrame, customers: DataFrame, transactions: DataFrame,
                           campaign_id: str) -> DataFrame:
-    """Score one campaign's audience with a model trained on earlier campaigns.
+    """Score one campaign's audience with a model trained on campaigns that ended before it.
 
-    Returns campaign_id, customer_id, propensity (probability of converting),
-    and the observed outcome ``is_converted`` for evaluation.  The features
-    are stored first, as fitting reads them several times.
+    Returns campaign_id, customer_id, propensity (probability of converting,
+    NULL if no campaign ended before) and the observed outcome
+    ``is_converted``.  The features are stored first, as fitting reads them
+    several times.
     """
-    features = written(propensity_features(audience, mart, customers, transactions),
-                       "propensity_features")
-    start = (campaigns.filter(F.col("campaign_id") == F.lit(campaign_id))
-                      .select(F.col("start_date").alias("_scored_start")))
-    ended = features.select("campaign_id", "end_date").distinct().join(
-        F.broadcast(start), F.col("end_date") < F.col("_scored_start"))
-    train = features.join(ended.select("campaign_id"), "campaign_id", "left_semi")
-    model = _propensity_pipeline().fit(train)
-    scored = model.transform(features.filter(F.col("campaign_id") == F.lit(campaign_id)))
-    return scored.select("campaign_id", "customer_id",
-                         vector_to_array("probability")[1].alias("propensity"),
-                         (F.col("label") == 1.0).alias("is_converted"))
-
-
-def spend_profile(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Per customer with valid spending: share of spend per category, instalment use, size."""
-    valid = with_category(transactions.filter(F.col("is_valid_transaction")
-                                              & F.col("customer_id").isNotNull()), merchants)
-    category = F.coalesce(F.col("merchant_category"), F.lit("unknown"))
-    per_category = (valid.groupBy("customer_id", category.alias("category"))
-                         .agg(F.sum(F.col("amount").cast("double")).alias("spend")))
-    totals = valid.groupBy("customer_id").agg(
-        F.sum(F.col("amount").cast("double")).alias("total"),
-        F.avg(F.when(F.col("installments") > 1, 1.0).otherwise(0.0)).alias("installment_share"),
-        F.count(F.lit(1)).alias("num_txn"))
-    mix = (per_category.join(totals.select("customer_id", "total"), "customer_id")
-           .select("customer_id", "category",
-                   (F.col("spend") / F.col("total")).alias("share")))
-    shares = mix.groupBy("customer_id").agg(F.map_from_entries(
-        F.collect_list(F.struct("category", "share"))).alias("category_share"))
-    return totals.join(shares, "customer_id")
-
-
-def customer_spend_segments(transactions: DataFrame, merchants: DataFrame, k: int = 5,
-                            seed: int = 7, max_categories: int = 20) -> DataFrame:
-    """Assign every customer with valid spending to one of ``k`` spending segments.
-
-    The ``max_categories`` categories with most customers have a feature
-    each; all others, as categories are free text, share one.
+    features = written(propensity_features(mart, customers, transactions), "propensity_features")
+    scored = features.filter(F.col("campaign_id") == F.lit(campaign_id))
+    campaign = scored.select("start_date").first()
+    train = features.filter(F.col("end_date") < F.lit(campaign.start_date if campaign else None))
+    outcome = (F.col("label") == 1.0).alias("is_converted")
+    if train.isEmpty():
+        return scored.select("campaign_id", "customer_id", F.lit(None).cast("double").alias("propensity"), outcome)
+    return _propensity_pipeline().fit(train).transform(scored).select(
+        "campaign_id", "customer_id", vector_to_array("probability")[1].alias("propensity"), outcome)
+
+
+def spend_profile(customers: DataFrame, transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per known customer with valid spending: totals, and spend per merchant category.
+
+    Merchants that are missing or unknown form a category of their own, named ''.
     """
-    profile = written(spend_profile(transactions, merchants), "spend_profile")
-    categories = [r.category for r in (
-        profile.select(F.explode(F.map_keys("category_share")).alias("category"))
-        .groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "category").limit(max_categories).collect())]
-    shares = [F.coalesce(F.col("category_share")[c], F.lit(0.0)) for c in categories]
-    other = F.round(1.0 - reduce(add, shares, F.lit(0.0)), 9)
-    table = profile.select("customer_id", "installment_share", "num_txn", "total",
-                           F.log1p("total").alias("spend_log"), other.alias("share_other"),
-                           *(share.alias(f"share_{i}") for i, share in enumerate(shares)))
-    inputs = [*(f"share_{i}" for i in range(len(shares))), "share_other", "installment_share",
-              "spend_log"]
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
-    ])
-    model = pipeline.fit(table)
-    return model.transform(table).select(
-        "customer_id", F.col("segment").cast("int"), "num_txn", "installment_share",
-        F.col("total").alias("valid_spend"))
+    installments = F.when(F.col("installments") > 1, F.col("amount"))
+    per_merchant = (transactions.filter(F.col("is_valid_transaction"))
+                    .groupBy("customer_id", "merchant_id")
+                    .agg(F.count("*").alias("num_txn"), F.sum("amount").alias("spend"),
+                         F.sum(installments).alias("in_installments")))
+    category = F.coalesce("merchant_category", F.lit("")).alias("category")
+    per_category = (per_merchant.join(customers.select("customer_id"), "customer_id", "left_semi")
+                    .join(merchants.select("merchant_id", "merchant_category"), "merchant_id", "left")
+                    .groupBy("customer_id", category)
+                    .agg(*[F.sum(c).alias(c) for c in ("num_txn", "spend", "in_installments")]))
+    return per_category.groupBy("customer_id").agg(
+        F.sum("num_txn").alias("num_txn"), F.sum("spend").cast(AMOUNT_SUM).alias("valid_spend"),
+        F.coalesce(F.sum("in_installments"), F.lit(0)).cast("double").alias("in_installments"),
+        F.map_from_entries(F.collect_list(F.struct("category", F.col("spend").cast("double")))).alias("per_category"))
+
+
+def customer_spend_segments(customers: DataFrame, transactions: DataFrame, merchants: DataFrame, k: int = 5,
+                            restarts: int = 6) -> DataFrame:
+    """Assign every customer with valid spending to one of the segments 1 to ``k``.
+
+    A customer is a point: the share of spend paid in instalments, and the
+    share spent in each category, unscaled.  There is one coordinate for every
+    category, as there is in each centre that the driver keeps.  The best of
+    several starts is taken.  With no more than ``k`` different points, each
+    is its own segment.
+    """
+    profile = written(spend_profile(customers, transactions, merchants), "spend_profile")
+    categories = sorted(r.category for r in profile.select(
+        F.explode(F.map_keys("per_category")).alias("category")).distinct().collect())
+    total = F.col("valid_spend").cast("double")
+    share = F.col("in_installments") / total
+    spent = F.transform(F.array(*map(F.lit, categories)), lambda c: F.coalesce(
+        F.try_element_at("per_category", c), F.lit(0.0)) / total)
+    points = written(profile.select("customer_id", "num_txn", "valid_spend", share.alias("installment_share"),
+                                    F.concat(F.array(share), spent).alias("point")), "spend_points")
+    columns = ["customer_id", "segment", "num_txn", "valid_spend", "installment_share"]
+    different = points.select("point").distinct().limit(k + 1)
+    if different.count() <= k:
+        numbered = different.withColumn("segment", F.row_number().over(Window.orderBy("point")))
+        return points.join(numbered, "point").select(columns)
+    table = points.withColumn("features", array_to_vector("point"))
+    models = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="nearest").fit(table) for seed in range(restarts)]
+    best = min(models, key=lambda m: (min(m.summary.clusterSizes) == 0 or m.summary.k < k, m.summary.trainingCost))
+    return best.transform(table).withColumn("segment", F.col("nearest") + 1).select(columns)
