@@ -39,7 +39,8 @@ def text_figures(docs: DataFrame) -> DataFrame:
     least twice in their text.  Null and blank texts have zeros throughout.
     Needs ``doc_id`` and ``text``; other columns are ignored.
     """
-    trimmed = F.regexp_replace("text", rf"^{SPACE}+|{SPACE}+$", "")
+    # unlike $, \z doesn't also match before a last line end, which can be a word here
+    trimmed = F.regexp_replace("text", rf"^{SPACE}+|{SPACE}+\z", "")
     words = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text",
         F.when(trimmed == "", F.array().cast("array<string>"))
