@@ -71,8 +71,44 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return edges
 
 
+class Transitions:
+    """Transitions of an automaton as rows laid over each other in flat arrays.
+
+    Most states have one transition.  The row of a state begins at a place of
+    its own where all its transitions fall on free cells; each cell names the
+    state that it belongs to.  So the size follows the number of transitions,
+    whatever the size of the alphabet.  Symbol ``fill`` leaves states as they are.
+    """
+
+    def __init__(self, edges: list[dict[int, int]], fill: int):
+        self.fill = fill
+        #: Where a new phrase goes from the start; 0 for letters that the sample lacks.
+        self.start = np.zeros(fill + 1, np.int32)
+        self.start[list(edges[0])] = list(edges[0].values())
+        cells = 2 * sum(map(len, edges)) + fill + 1
+        owner, target = [-1] * cells, [0] * cells
+        places = np.random.default_rng(1)
+        self.row = np.zeros(len(edges), np.int32)
+        # long rows first, while there is room
+        for state in sorted(range(len(edges)), key=lambda s: -len(edges[s])):
+            place = int(places.integers(cells - fill))
+            while any(owner[place + symbol] >= 0 for symbol in edges[state]):
+                place = (place + 1) % (cells - fill)
+            self.row[state] = place
+            for symbol, following in edges[state].items():
+                owner[place + symbol], target[place + symbol] = state, following
+        self.owner, self.target = np.array(owner, np.int32), np.array(target, np.int32)
+
+    def step(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states, and where a new phrase begins."""
+        cell = self.row[state] + symbol
+        begun = (self.owner[cell] != state) & (symbol != self.fill)
+        following = np.where(begun, self.start[symbol], self.target[cell])
+        return np.where(symbol == self.fill, state, following), begun
+
+
 class CrossParser:
-    """Counts the phrases of many texts at once, one table lookup per character.
+    """Counts the phrases of many texts at once, a few table lookups per character.
 
     Symbol 0 is any run of non-letters, 1 a letter that no sample has, and
     the last one fills up blocks.
@@ -93,16 +129,8 @@ class CrossParser:
         found = self.symbol[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
         return found[(found != 0) | np.append(True, found[:-1] != 0)] if len(found) else found
 
-    def _table(self, text: str) -> np.ndarray:
-        """Next state per state and symbol; complemented where a new phrase begins."""
-        edges = suffix_automaton(self.symbols(text).tolist())
-        table = np.full((len(edges), self.fill + 1), -1, np.int32)
-        for symbol, state in edges[0].items():
-            table[:, symbol] = ~state
-        for state, row in enumerate(edges):
-            table[state, list(row)] = list(row.values())
-        table[:, self.fill] = np.arange(len(edges))
-        return table
+    def _table(self, text: str) -> Transitions:
+        return Transitions(suffix_automaton(self.symbols(text).tolist()), self.fill)
 
     def bits_per_letter(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Whether each text has letters, and its normalised phrases in each language."""
@@ -120,9 +148,8 @@ class CrossParser:
             state = np.zeros(len(grid), np.int32)
             phrases = np.ones(len(grid), np.int32)
             for column in columns:
-                state = table[state, column]
-                phrases += state < 0
-                state ^= state >> 31
+                state, begun = table.step(state, column)
+                phrases += begun
             counts[:, i] = np.add.reduceat(phrases, first)
         return (np.array([bool(p.any()) for p in parts]),
                 counts * self.bits / np.maximum(1, sizes)[:, None])
