@@ -12,9 +12,10 @@ posteriors train the classifier that accepts or drops a span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +45,37 @@ SHAPES = {
     "phone": re.compile(r"\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}|00.*"),
     "secret": re.compile(r"(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ghp_|sk-|xox)[\w-]+|(?=.*[a-z])(?=.*[A-Z])[\w+/=-]{24,})"),
 }
-GAZETTEER = {
-    "email": re.compile(r".*\W(?:com|org|net|edu|gov|info|de|fr|es|uk|io)"),
-    "phone": re.compile(r"\(?(?:800|888|877|866|[2-9]1[0-9]|[2-9]0[1-9]).*"),
-    "secret": re.compile(r"(?:AKIA|ghp_|gho_|sk-|xox|eyJ).*|.{32}|.{40}|.{64}"),
-}
+#: Top-level domains in common use.
+TOP_DOMAINS = frozenset("""
+    com org net edu gov mil int info biz name pro io co ai app dev me tv cloud online site tech shop
+    ar at au be bg br ca ch cl cn cz de dk ee es eu fi fr gr hk hr hu id ie il in is it jp kr lt lu lv mx my nl no
+    nz pe ph pl pt ro rs ru se sg si sk th tr tw ua uk us uy vn za
+""".split())
+#: Country calling codes of the same countries.
+CALLING_CODES = frozenset("""
+    1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 54 55 56 60 61 62 63 64 65 66 81 82 84 86 90 91
+    351 352 353 354 358 359 370 371 372 380 381 385 386 420 421 598 852 886 972
+""".split())
+#: How keys and tokens of common services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ya29.", "eyJ", "ghp_", "gho_", "ghu_", "ghs_", "github_pat_", "glpat-", "hf_",
+                "npm_", "pypi-", "sk-", "sk_live_", "pk_live_", "rk_live_", "SG.", "xoxa", "xoxb", "xoxp", "xoxs")
+#: Lengths of keys and digests written as text.
+KEY_LENGTHS = frozenset([32, 40, 64])
+
+
+def is_listed(kind: str, span: str) -> bool:
+    """Whether a span has an ending, beginning or length that the lists name."""
+    if kind == "email":
+        return re.split(r"\W", span)[-1].lower() in TOP_DOMAINS
+    if kind == "secret":
+        return span.startswith(KEY_PREFIXES) or len(span) in KEY_LENGTHS
+    digits = re.sub("[^0-9]", "", span)
+    if span.startswith("00"):
+        return any(digits[2:2 + n] in CALLING_CODES for n in (1, 2, 3))
+    # area codes begin with 2 to 9; those that end in 11 are service numbers
+    return digits[0] > "1" and digits[1:3] != "11"
+
+
 CONTEXT = {
     "email": re.compile(r"(?i)mail|contact|write|address|schreib|correo|courriel"),
     "phone": re.compile(r"(?i)phone|call|tel|mobile|fax|ruf|llam|appel"),
@@ -57,6 +84,19 @@ CONTEXT = {
 LABELERS = ("shape", "gazetteer", "context")
 
 
+class Cover:
+    """Answers whether a span overlaps any of a set of spans, by binary search."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        ordered = sorted(spans)
+        self.starts = [start for start, _, _ in ordered]
+        self.reach = list(accumulate((end for *_, end in ordered), max))
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost, non-overlapping addresses, searched from each at sign."""
     done, at = 0, text.find("@")
@@ -99,16 +139,17 @@ def candidate_spans(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tu
 
     A vote is 1 for personal data, 0 against.
     """
+    exact = Cover(taken)
     for kind, pattern in CANDIDATES.items():
         if kind == "email" and "@" not in text and "at]" not in text and "at)" not in text:
             continue
         for match in pattern.finditer(text):
             start, end = match.span()
-            if any(s < end and start < e for s, _, e in taken):
+            if exact.meets(start, end):
                 continue
             span, before = match.group(), text[max(0, start - 24):start]
             yield start, KINDS.index(kind), end, (
-                int(bool(SHAPES[kind].fullmatch(span))), int(bool(GAZETTEER[kind].fullmatch(span))),
+                int(bool(SHAPES[kind].fullmatch(span))), int(is_listed(kind, span)),
                 int(bool(CONTEXT[kind].search(before))))
 
 
@@ -176,12 +217,12 @@ def find_spans(text: str, weights: dict[int, tuple[float, ...]]) -> tuple[list,
     if not has_signs(text):
         return [], []
     exact = exact_spans(text)
-    added = []
-    for start, kind, end, votes in candidate_spans(text, exact):
-        w = weights[kind]
-        if w[0] + sum(a * b for a, b in zip(w[1:], votes)) > 0 \
-                and not any(s < end and start < e for s, _, e in added):
-            added.append((start, kind, end))
+    added: list[tuple[int, int, int]] = []
+    # candidates of one kind never overlap, so each kind is held against those before it
+    for kind, candidates in groupby(candidate_spans(text, exact), key=lambda c: c[1]):
+        w, earlier = weights[kind], Cover(added)
+        added += [(start, kind, end) for start, _, end, votes in candidates
+                  if w[0] + sum(a * b for a, b in zip(w[1:], votes)) > 0 and not earlier.meets(start, end)]
     return exact, sorted(exact + added)
 
 
