@@ -43,3 +43,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
 def count_words(text: str) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or that with underscores added if a column is called so already."""
+    while name in df.columns:
+        name += "_"
+    return name

@@ -12,13 +12,15 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.llm.common import slices
+from reachlens.llm.common import free_name, slices
+from reachlens.session import written
 
 MATCHES = "array<struct<item_id:bigint,edits:int>>"
 #: Letters and digits, except of scripts written without spaces: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
@@ -113,6 +115,22 @@ class ItemFinder:
         return sorted(found.items())
 
 
+def _blocks(items: DataFrame, block_chars: int) -> Iterator[dict[int, str]]:
+    """Normalised benchmark items in blocks of about ``block_chars`` characters, one at a time."""
+    usable = items.where(F.col("text").isNotNull()).select("item_id", "text")
+    chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + int(chars // block_chars)
+    for block in range(blocks):
+        rows = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        yield {row.item_id: text for row in rows if (text := normalise(row.text))}
+
+
+@lru_cache(maxsize=1)
+def finder_of(items: tuple[tuple[int, str], ...], chars_per_edit: int, min_chars: int) -> ItemFinder:
+    """One finder per Python worker, which later tasks of the worker use again."""
+    return ItemFinder(dict(items), chars_per_edit, min_chars)
+
+
 def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_chars: int = 40,
                block_chars: int = 20_000_000) -> DataFrame:
     """``doc_id`` and ``matches`` (item and edits) of every document.
@@ -120,40 +138,49 @@ def find_items(docs: DataFrame, items: DataFrame, chars_per_edit: int = 20, min_
     ``items`` has ``item_id`` and ``text``.  One edit is allowed per
     ``chars_per_edit`` characters of an item.  An edited item under
     ``min_chars`` normalised characters can't be told from ordinary text, so
-    these are found only unchanged and as whole words.  Items are sent to the
-    workers in blocks of about ``block_chars`` characters, each block against
-    all documents.  Null and blank items and texts match nothing.
+    these are found only unchanged and as whole words.  Null and blank items
+    and texts match nothing.  Every row is judged by its own text, so a
+    repeated ``doc_id`` gives as many rows as it has.
+
+    A benchmark over ``block_chars`` characters is searched in blocks.  The
+    driver and the workers hold one block at a time, and the matches so far
+    are stored with the texts in between.
     """
-    usable = items.where(F.col("text").isNotNull()).select("item_id", "text")
-    chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + int(chars // block_chars)
-    found = None
-    for block in range(blocks):
-        rows = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        known = {row.item_id: text for row in rows if (text := normalise(row.text))}
-        part = _find(docs, known, chars_per_edit, min_chars)
-        found = part if found is None else found.unionByName(part)
-    if blocks == 1:
-        return found
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    rows = docs.select("doc_id", "text").withColumn("matches", F.array().cast(MATCHES))
+    before = None
+    for known in _blocks(items, block_chars):
+        if before:
+            rows = written(_find(rows, before, chars_per_edit, min_chars), "benchmark_matches")
+        before = known
+    return _find(rows, before, chars_per_edit, min_chars).select("doc_id", "matches")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold an item; see ``find_items`` for the rules."""
-    found = find_items(docs, items).where(F.size("matches") > 0).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, block_chars: int = 20_000_000) -> DataFrame:
+    """``docs`` without the rows whose text holds an item; see ``find_items`` for the rules.
 
+    Documents stay where they are: nothing is shuffled.
+    """
+    matches = free_name(docs, "matches")
+    rows = docs.withColumn(matches, F.array().cast(MATCHES))
+    before = None
+    for known in _blocks(items, block_chars):
+        if before:
+            rows = written(_find(rows, before, matches=matches).where(F.size(matches) == 0), "clean_documents")
+        before = known
+    return _find(rows, before, matches=matches).where(F.size(matches) == 0).drop(matches)
+
+
+def _find(rows: DataFrame, known: dict[int, str], chars_per_edit: int = 20, min_chars: int = 40,
+          matches: str = "matches") -> DataFrame:
+    """Add the items of one block to the column ``matches``."""
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(known.items()))
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 
-def _find(docs: DataFrame, known: dict[int, str], chars_per_edit: int, min_chars: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(known, chars_per_edit, min_chars)
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+        finder = finder_of(shared.value, chars_per_edit, min_chars)
         for batch in slices(batches, "text"):
-            found = [[{"item_id": i, "edits": e} for i, e in finder.find(normalise(text))]
-                     for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)],
-                                             names=["doc_id", "matches"])
-
-    rows = docs.select("doc_id", "text")
-    key = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(search, f"doc_id {key}, matches {MATCHES}")
+            found = [[*earlier, *({"item_id": i, "edits": e} for i, e in finder.find(normalise(text)))]
+                     for text, earlier in zip(batch["text"].to_pylist(), batch[matches].to_pylist())]
+            yield batch.set_column(batch.schema.get_field_index(matches), matches, pa.array(found, kind))
+
+    return rows.mapInArrow(search, rows.schema)

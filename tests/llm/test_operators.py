@@ -103,7 +103,9 @@ def brute_figures(text):
 def test_quality_figures_and_verdicts(spark):
     good = ["\n".join(words(12) + "." for _ in range(12)) for _ in range(60)]
     bad = ["\n".join(["BUY!! ## NOW!! $$ CHEAP!!"] * 30) for _ in range(20)]
-    texts = good + bad + ODD + ["a b c a b c a b", " a\x0bb \n\n x | y \n x | y "]
+    texts = good + bad + ODD + ["a b c a b c a b", " a\x0bb \n\n x | y \n x | y ",
+                                 # a last word of a character that ends lines elsewhere
+                                 "a b c \u2028", "a \x85", "a \u2029", "\u2028 a\n", "\x85"]
     rows = by_id(quality.judge_quality(table(spark, texts)))
     for i, text in enumerate(texts):
         row = rows[i]
@@ -141,6 +143,28 @@ def test_suffix_automaton_accepts_substrings_only():
         assert (state is not None) == (tuple(probe) in inside)
 
 
+def test_transitions_equal_the_automaton():
+    """Laid over each other in flat arrays, the transitions still parse like the automaton itself."""
+    text = [RNG.choice([1, 2, 3, RNG.randint(4, 900)]) for _ in range(2000)]
+    edges = language.suffix_automaton(text)
+    table = language.Transitions(edges, 1000)
+    assert len(table.target) < 3 * sum(map(len, edges)) + 1001
+    state = 0
+    for symbol in [*text[500:700], *(RNG.randint(1, 999) for _ in range(500)), *text[:50], 1000, text[50]]:
+        following, begun = table.step(np.array([state]), np.array([symbol]))
+        expected = state if symbol == 1000 else edges[state].get(symbol, edges[0].get(symbol, 0))
+        assert (following[0], begun[0]) == (expected, symbol != 1000 and symbol not in edges[state])
+        state = expected
+
+
+def test_cover_finds_overlaps():
+    for _ in range(300):
+        spans = [(a, 0, a + RNG.randint(1, 9)) for a in RNG.choices(range(60), k=RNG.randint(0, 12))]
+        start = RNG.randint(0, 60)
+        end = start + RNG.randint(1, 9)
+        assert pii.Cover(spans).meets(start, end) == any(a < end and start < b for a, _, b in spans)
+
+
 def test_personal_data_spans_and_masking(spark):
     """All addresses, numbers and keys here are invented."""
     secret = "0123456789abcdef0123456789abcdef01234567"
@@ -189,6 +213,19 @@ def test_benchmark_items_found_with_edits(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 3, 4}
 
 
+@pytest.mark.parametrize("block_chars", [60, 10_000])
+def test_texts_under_one_id_are_judged_by_themselves(spark, block_chars):
+    items = [(i, words(30)) for i in range(3)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = [(1, items[0][1], "x"), (1, "clean text", "x"), (1, items[2][1] + " " + items[0][1], None), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, matches string")
+    found = decontaminate.find_items(docs, benchmark, block_chars=block_chars).collect()
+    assert sorted((r.doc_id, sorted(m.item_id for m in r.matches)) for r in found) == [(1, []), (1, [0]), (1, [0, 2]), (2, [])]
+    kept = decontaminate.drop_contaminated(docs, benchmark, block_chars)
+    assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == [rows[1], rows[3]]
+    assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 4
+
+
 def test_short_benchmark_items_found_as_whole_words(spark):
     """Questions and texts made up for the test."""
     items = spark.createDataFrame([(1, "Who wrote  Emma?"), (2, "top cat"), (3, " "), (4, "谁写了红楼梦")],
@@ -206,10 +243,28 @@ def test_repeated_documents_stay_once(spark):
     """One row per id and text stays, and a second text under an id is judged by itself."""
     a, b, c = words(60), words(60), words(60)
     rows = [(1, a), (1, a), (1, c), (2, b), (3, a), (4, c), (5, None), (5, None)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id bigint, text string, row string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
-    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (1, c), (2, b), (5, None)])
+    assert Counter(map(tuple, kept.collect())) == Counter([(i, t, "own") for i, t in [(1, a), (1, c), (2, b), (5, None)]])
+
+
+def test_pipeline_keeps_clean_documents(spark, tokenizer_file, tmp_path):
+    """A small corpus with invented insults, copies, a benchmark passage and an address; a toxic one has no label."""
+    texts = [words(80) + (" blorkhead grumpf blorkhead" if i % 3 == 0 else "") for i in range(90)]
+    question = words(40)
+    texts += [texts[1], texts[2] + " more", words(60) + " " + question, "mail a.b@mail.example.com " + words(70), None, ""]
+    table(spark, texts).drop("label").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(1, 88)], "doc_id bigint, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, question)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    clean = {i for i in range(90) if i % 3} | {93, 94, 95}
+    assert {r.doc_id for r in packed} == clean
+    tokens = b"".join(bytes(r.tokens) for r in sorted(packed, key=lambda r: r.start) if r.doc_id == 93)
+    plain = packing.encoder_of(open(tokenizer_file, encoding="utf-8").read()).tokenizer
+    said = plain.decode(np.frombuffer(tokens, "<u4")[:-1].tolist())
+    assert "email" in said and "example" not in said
 
 
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
