@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm import decontaminate, neardup, packing, pii, toxicity
+from reachlens.llm.common import free_name
 from reachlens.session import written
 
 
@@ -29,15 +30,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows that repeat a ``doc_id`` and its text are one document, of which one
     row stays.  Different texts under one ``doc_id`` are compared like any others.
     """
+    row = free_name(docs, "row")
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        keyed = docs.withColumn("row", F.col("doc_id"))
+        keyed = docs.withColumn(row, F.col("doc_id"))
     else:
         # numbered in order, so that the smallest doc_id of a group stays
         once = docs.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text")
-        keyed = written(once.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    groups = neardup.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"))
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row"))
-    return keyed.join(dropped, "row", "left_anti").drop("row")
+        keyed = written(once.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = neardup.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(row))
+    return keyed.join(dropped, row, "left_anti").drop(row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
