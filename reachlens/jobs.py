@@ -27,7 +27,8 @@ from reachlens.sources.raw import EVENT_FEEDS, FEEDS, load_sources
 from reachlens.sources.releases import publish_table, releases
 from reachlens.streaming import incremental
 from reachlens.plans import (
-    analytics, approx, attribution, linked, propensity, quality, reports, rules, timeline, warehouse,
+    analytics, approx, attribution, linked, marts, planning, propensity, quality, reports, rules,
+    staging, timeline, warehouse,
 )
 from reachlens.plans.campaign_reports import all_campaign_reports
 from reachlens.plans.models import STAGING_TABLES, Warehouse
@@ -549,6 +550,30 @@ def restated_campaign_metrics(spark: SparkSession, root: str, days_after: Sequen
         timeline.known_purchases(transactions, wh.stg_campaigns), days_after)
 
 
+# planning the next campaign
+def campaign_incremental_conversions(spark: SparkSession, root: str, days: int = 21,
+                                     as_of: str | None = None) -> DataFrame:
+    """Conversions of each campaign beside what similar, unreached customers suggest."""
+    wh = _wh(spark, root, as_of)
+    return planning.campaign_incremental_conversions(wh.stg_campaigns, wh.dim_customer, wh.mart_campaign_conversion,
+                                                     wh.transactions, days)
+
+
+def installment_payment_schedule(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Instalment payments due and balance owed per month and risk segment."""
+    wh = _wh(spark, root, as_of)
+    return planning.installment_payment_schedule(wh.stg_transactions, wh.stg_customers)
+
+
+def publish_next_campaign_audience(spark: SparkSession, root: str, quiet_days: int = 7, control_share: float = 0.1,
+                                   as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The next campaign's send list with its control group, written as a table."""
+    wh = _wh(spark, root, as_of)
+    audience = planning.next_campaign_audience(wh.dim_customer, wh.stg_cards, wh.fact_campaign_event, wh.as_of,
+                                               quiet_days, control_share)
+    return _publish(spark, audience, "next_campaign_audience", out_dir)
+
+
 # incremental maintenance
 def _cutoff(as_of: str, cutoff: str | None) -> str:
     """Rows that arrive from here on are applied one calendar day at a time: by default, a week."""
@@ -600,6 +625,14 @@ def publish_dim_customer(spark: SparkSession, root: str, as_of: str | None = Non
     return _publish(spark, _wh(spark, root, as_of).dim_customer, "dim_customer", out_dir)
 
 
+def publish_dim_customer_history(spark: SparkSession, root: str, as_of: str | None = None,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Every version of the customers with its validity period, written as a table."""
+    wh = _wh(spark, root, as_of)
+    history = marts.dim_customer_history(staging.type_customers(wh.sources["raw_customers"], wh.as_of))
+    return _publish(spark, history, "dim_customer_history", out_dir)
+
+
 def publish_dim_merchant(spark: SparkSession, root: str, as_of: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """The merchant dimension, written as a table replaced in full."""

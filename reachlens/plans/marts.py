@@ -18,17 +18,19 @@ that reached a customer; it never becomes a nested loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.columns import in_window, year_diff, as_of_literal
-from reachlens.operators.frames import count_children, flag_exists
+from reachlens.operators.frames import count_children, flag_exists, keep_top
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id", "customer_status", "risk_segment", "income_range", "gender", "region",
     "city", "customer_created_at", "birth_date", "age_years", "num_cards", "is_future_created",
 ]
 
+HISTORY_COLUMNS = ["birth_date", "gender", "region", "city", "customer_status", "risk_segment", "income_range"]
+
 FACT_TRANSACTION_COLUMNS = [
     "transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date",
     "transaction_day", "amount", "currency", "installments", "transaction_status",
@@ -73,6 +75,28 @@ def dim_customer(customers: DataFrame, cards: DataFrame, as_of: str) -> DataFram
     )
 
 
+def dim_customer_history(versions: DataFrame) -> DataFrame:
+    """Every version of a customer with the period in which it held.
+
+    ``versions`` are typed customers before deduplication.  A version holds
+    from its ``created_at`` until the next one; of versions created together
+    only the one that staging prefers counts, and those without a time count
+    only where a customer has no other.  Successive versions with equal
+    attributes form one row.  The last row of a customer is the staged one.
+    """
+    customer = Window.partitionBy("customer_id")
+    chosen = keep_top(versions, ["customer_id", "created_at"], [])
+    dated = chosen.withColumn("_newest", F.max("created_at").over(customer)).filter(
+        F.col("created_at").isNotNull() | F.col("_newest").isNull())
+    in_order = customer.orderBy("created_at")
+    state = F.struct(*HISTORY_COLUMNS)
+    changes = dated.withColumn("_before", F.lag(state).over(in_order)).filter(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(state))
+    following = F.lead("created_at").over(in_order)
+    return changes.select("customer_id", F.col("created_at").alias("valid_from"), following.alias("valid_to"),
+                          following.isNull().alias("is_current"), *HISTORY_COLUMNS)
+
+
 def dim_merchant(merchants: DataFrame) -> DataFrame:
     """The five merchant columns, one row per staged merchant."""
     return merchants.select("merchant_id", "merchant_name", "merchant_category", "region", "city")

@@ -34,8 +34,8 @@ DEFAULT_CURRENCY = "CLP"
 UNKNOWN = "unknown"
 
 
-def stg_customers(raw: DataFrame, as_of: str) -> DataFrame:
-    """One row per customer id: the newest ``created_at`` (NULL last)."""
+def type_customers(raw: DataFrame, as_of: str) -> DataFrame:
+    """Typed, normalised customers with a usable id, before deduplication."""
     parsed = raw.select(
         clean("customer_id").alias("customer_id"),
         safe_timestamp("created_at").alias("created_at"),
@@ -47,8 +47,12 @@ def stg_customers(raw: DataFrame, as_of: str) -> DataFrame:
         map_domain(lower_clean("risk_segment"), RISK_SEGMENTS, UNKNOWN).alias("risk_segment"),
         fill_default(clean("income_range"), UNKNOWN).alias("income_range"),
     )
-    typed = parsed.withColumn("is_future_created", is_future("created_at", as_of))
-    return keep_latest(drop_blank_keys(typed, "customer_id"), "customer_id", "created_at")
+    return drop_blank_keys(parsed.withColumn("is_future_created", is_future("created_at", as_of)), "customer_id")
+
+
+def stg_customers(raw: DataFrame, as_of: str) -> DataFrame:
+    """One row per customer id: the newest ``created_at`` (NULL last)."""
+    return keep_latest(type_customers(raw, as_of), "customer_id", "created_at")
 
 
 def stg_accounts(raw: DataFrame) -> DataFrame:
