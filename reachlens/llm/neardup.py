@@ -127,11 +127,16 @@ def linked_in(sets: list[np.ndarray], least: tuple[int, int]) -> np.ndarray:
         part = np.zeros((len(sets), 2048), np.float32)
         part[owner[begin:end], column[begin:end] - low] = 1
         common += part @ part.T
-    links = least[1] * common >= least[0] * (sizes[:, None] + sizes[None, :] - common)
+    links = np.empty(common.shape, bool)
+    # some rows at a time, as whole matrices of wide numbers would take several times the memory
+    some = [slice(row, row + 256) for row in range(0, len(sets), 256)]
+    for rows in some:
+        links[rows] = least[1] * common[rows] >= least[0] * (sizes[rows, None] + sizes - common[rows])
+    del common
     np.fill_diagonal(links, True)
     reached = np.arange(len(sets))
     while True:
-        lower = np.where(links, reached[None, :], len(sets)).min(1)
+        lower = np.concatenate([np.where(links[rows], reached, len(sets)).min(1) for rows in some])
         lower = np.minimum(lower, lower[lower])
         if (lower == reached).all():
             return reached
