@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.operators.keyed import CounterTable, GroupTable, WinnerTable
+from reachlens.streaming.alerts import ConversionAlerts
 from reachlens.streaming.incremental import ConversionState
 from test_golden import AS_OF, FEEDS, _frame
 
@@ -102,5 +103,12 @@ T3,C1,K1,M1,2026-05-26 01:00:00,400,CLP,3,reversed,purchase""")
            for r in state.mart.read().collect()}
     assert got == {("MAY", "C1"): (True, Decimal("100.00")), ("MAY", "C3"): (False, Decimal("0.00")),
                    ("OVL", "C1"): (False, Decimal("0.00"))}
-    assert {(r.campaign_id, r.customer_id, r.batch_id) for r in state.alerts.read().collect()} == {
-        ("MAY", "C1", 1), ("MAY", "C2", 1), ("OVL", "C1", 1)}
+    # alerts of conversions that were known a day before the withdrawal stay
+    alerts = ConversionAlerts(spark, _folder(), feeds, AS_OF)
+    day_before = F.col("ingested_at") - F.expr("INTERVAL 1 DAY")
+    alerts.apply(*(feeds[feed].withColumn("ingested_at", day_before)
+                   for feed in ("raw_campaign_events", "raw_transactions")), 0)
+    alerts.apply(events, purchases, 1)
+    alerts.finish()
+    assert {(r.campaign_id, r.customer_id, r.num_valid_3cuota_txn) for r in alerts.read().collect()} == {
+        ("MAY", "C1", 2), ("MAY", "C2", 1), ("OVL", "C1", 2)}
