@@ -21,7 +21,8 @@ from reachlens.llm.hashing import RangeHash, mix
 from reachlens.operators.graph import connected_components
 from reachlens.session import written
 
-BANDS, ROWS = 32, 4
+#: Texts at a similarity of 0.8 share a band with a probability of 0.999, those at 0.5 with 0.14.
+BANDS, ROWS = 40, 8
 #: Shingles compared in one task; larger groups of candidates are tiled.
 TILE = 1_000_000
 #: Shingles that a document counts for at least, as a task also holds a value per pair of documents.
@@ -60,22 +61,23 @@ def sketch(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """Fast similarity sketch: coordinates of two sets agree as often as the sets are similar."""
     values = np.zeros(size, np.uint64)
     empty = np.ones(size, bool)
-    for turn in range(2 * size):
-        found = mix(shingles, turn + 1)
-        if turn < size:
-            bins = (found >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
-            keys = np.sort((bins << np.uint64(48)) | (found & np.uint64((1 << 48) - 1)))
-            bins = (keys >> np.uint64(48)).astype(np.int64)
-            first = np.append(True, bins[1:] != bins[:-1])
-            bins, keys = bins[first], keys[first]
-            new = empty[bins]
-            values[bins[new]] = mix(keys[new], turn)
-            empty[bins] = False
-        elif empty[turn - size]:
-            values[turn - size] = found.min()
-            empty[turn - size] = False
-        if not empty.any():
-            break
+    turn = 0
+    while turn < size and empty.any():
+        # small sets take several rounds in one step; a bin keeps the least value of its first round
+        turns = np.arange(turn, min(size, turn + max(1, 4 * size // len(shingles))), dtype=np.uint64)
+        found = mix(shingles + mix(turns)[:, None])
+        bins = (found >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
+        keys = np.sort((bins << np.uint64(54)) | (turns[:, None] << np.uint64(44))
+                       | (found & np.uint64((1 << 44) - 1)), axis=None)
+        bins = (keys >> np.uint64(54)).astype(np.int64)
+        first = np.append(True, bins[1:] != bins[:-1])
+        bins, keys = bins[first], keys[first]
+        new = empty[bins]
+        values[bins[new]] = mix(keys[new])
+        empty[bins] = False
+        turn += len(turns)
+    for left in np.flatnonzero(empty):
+        values[left] = mix(shingles, size + int(left)).min()
     return values
 
 
@@ -187,6 +189,21 @@ def _links(members: DataFrame, width: int, least: tuple[int, int]) -> DataFrame:
                           "a bigint, b bigint"))
 
 
+def candidate_clusters(rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``cluster`` of the documents that may be linked, as they agree on a band.
+
+    ``rows`` has ``doc_id`` and ``bands``.  Links never leave a cluster, but for
+    the rare ones whose documents agree on no band.
+    """
+    keys = rows.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    buckets = (keys.groupBy("band", "key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+               .where(F.col("n") > 1).drop("n"))
+    near = (keys.join(buckets, ["band", "key"]).where(F.col("doc_id") != F.col("least"))
+            .select("doc_id", "least").distinct())
+    return connected_components(near, "doc_id", "least").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+
+
 def tile_counts(sized: DataFrame) -> DataFrame:
     """Number of blocks, ``tiles``, that the documents of each ``cluster`` are dealt into.
 
@@ -214,14 +231,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: tuple[int, int] = (8
     same = written(same.where(F.col("copies") > 1).drop("copies"), "equal_sets")
     first = written(rows.join(same, "content", "left").select(
         "doc_id", "n_shingles", "bands", F.coalesce("first", "doc_id").alias("first")), "firsts")
-    keys = (first.where(F.col("first") == F.col("doc_id"))
-            .select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key")))
-    buckets = (keys.groupBy("band", "key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-               .where(F.col("n") > 1).drop("n"))
-    near = (keys.join(buckets, ["band", "key"]).where(F.col("doc_id") != F.col("least"))
-            .select("doc_id", "least").distinct())
-    clusters = connected_components(near, "doc_id", "least").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    clusters = candidate_clusters(first.where(F.col("first") == F.col("doc_id")))
     sized = written(clusters.join(first.select("doc_id", "n_shingles"), "doc_id"), "clusters")
     members = sized.select("doc_id", "cluster").join(tile_counts(sized), "cluster")
     # candidates grow with the corpus, so they are never broadcast

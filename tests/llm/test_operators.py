@@ -312,6 +312,25 @@ def test_sketches_estimate_similarity():
     assert (neardup.sketch(numbers[:1]) != 0).all()
 
 
+def test_sketches_find_links_at_the_threshold():
+    """Of 1000 pairs of sets at a similarity of 0.8, at most 5 agree on no band."""
+    missed = 0
+    for seed in range(1000):
+        numbers = np.random.default_rng(seed).integers(0, 1 << 63, 100).astype(np.uint64)
+        bands = [neardup.sketch(part).reshape(neardup.BANDS, -1) for part in (numbers[:90], numbers[10:])]
+        missed += not (bands[0] == bands[1]).all(1).any()
+    assert missed <= 5
+
+
+def test_half_similar_texts_form_no_chain(spark):
+    """Each text shares half of its shingles with the next; comparing all with all would be waste."""
+    story = [f"w{i}" for i in range(67 * 80 + 200)]
+    texts = [" ".join(story[67 * i:67 * i + 200]) for i in range(80)]
+    clusters = neardup.candidate_clusters(neardup.sketched(table(spark, texts), 5))
+    sizes = [row["count"] for row in clusters.groupBy("cluster").count().collect()]
+    assert max(sizes, default=1) <= 8
+
+
 def kept_by_brute_force(texts, length):
     """Each text without the strings that start anywhere else too, and the number of removed runs."""
     parts = [(t or "").encode() for t in texts]
