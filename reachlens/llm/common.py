@@ -28,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` in each.
 
     One value larger than that travels alone, so memory follows the longest

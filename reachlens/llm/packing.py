@@ -27,7 +27,7 @@ SCHEMA = ("doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens
           "sequence_id bigint, offset bigint")
 
 #: Words kept with their ids in each Python worker, about 250 bytes each.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 #: Marks that the tokenizer always splits from the letters beside them.
 MARKS = ".,;:!?"
 #: Control characters that Python takes for white space and tokenizers don't.
