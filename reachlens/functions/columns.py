@@ -104,7 +104,10 @@ def safe_date(c: ColumnOrName) -> Column:
 
 
 def safe_decimal(c: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
-    """Decimal text (exponent allowed) to money, rounded half away from zero."""
+    """Decimal text (exponent allowed) to money, rounded half away from zero.
+
+    Tabs around a number do no harm: unlike in names and codes, they can't be part of it.
+    """
     return clean(c).try_cast(f"decimal({precision},{scale})")
 
 

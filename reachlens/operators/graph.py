@@ -28,7 +28,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    emitted = both.filter(F.col("v") > F.col("u")).join(smallest, "u")
+    # written first, so that Spark can split the neighbours of a node that has very many
+    emitted = both.filter(F.col("v") > F.col("u")).join(written(smallest, "smallest"), "u")
     return _canonical(emitted, "v", "m")
 
 

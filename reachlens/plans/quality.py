@@ -118,14 +118,20 @@ def suite_checks(tables: dict[str, DataFrame], layers: tuple[str, ...] | None =
 
 
 def orphan_keys(tables: dict[str, DataFrame], relationships) -> DataFrame:
-    """Per relationship, each orphan child key with the number of rows carrying it."""
-    frames = []
+    """Per relationship, each orphan child key with the number of rows carrying it.
+
+    A child's keys are counted in one pass, however many parents it has.
+    """
+    keys, known = {}, []
     for child, column, parent, field in relationships:
-        orphans = checks.relationship_violations(tables[child].select(column), column,
-                                                 tables[parent], field)
-        frames.append(orphans.select(F.lit(_label(child, column, parent)).alias("relationship"),
-                                     F.col(column).alias("child_key"), "n"))
-    return _union(frames)
+        label = F.lit(_label(child, column, parent)).alias("relationship")
+        keys.setdefault(child, []).append(F.struct(label, F.col(column).alias("child_key")))
+        known.append(tables[parent].select(label, F.col(field).alias("child_key")))
+    counted = [tables[child].select(F.inline(F.array(*columns)))
+               .filter(F.col("child_key").isNotNull())
+               .groupBy("relationship", "child_key").agg(F.count(F.lit(1)).alias("n"))
+               for child, columns in keys.items()]
+    return _union(counted).join(_union(known), ["relationship", "child_key"], "left_anti")
 
 
 def check_unique_raw_keys(sources: dict[str, DataFrame]) -> DataFrame:

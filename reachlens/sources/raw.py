@@ -62,15 +62,19 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_raw(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
+             line_breaks: bool = True) -> DataFrame:
     """Read one feed from ``path`` as text columns.
 
     ``fmt`` is ``csv`` (header, no inference, ``"`` escapes ``"``; an empty
     field is NULL; quoted values may hold line breaks; every file must have the
     same header), ``parquet`` or ``table`` (``path`` is then a table name).
+
+    A CSV file whose values may hold line breaks is read by a single task.
+    Where none do, ``line_breaks=False`` lets Spark split large files.
     """
     if fmt == "csv":
-        reader = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True)
+        reader = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=line_breaks)
         # reading with the first header as schema makes Spark compare each file's own with it
         df = reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
         if "ingested_at" in RAW_COLUMNS[feed] and "ingested_at" in df.columns:
@@ -101,9 +105,9 @@ def feed_path(root: str, feed: str, fmt: str = "parquet") -> str:
 
 
 def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
-                 feeds: tuple[str, ...] = FEEDS) -> dict[str, DataFrame]:
-    """All feeds named from one location pattern, as conformed text frames."""
-    return dict(Feeds(spark, root, fmt, feeds))
+                 feeds: tuple[str, ...] = FEEDS, line_breaks: bool = True) -> dict[str, DataFrame]:
+    """All feeds named from one location pattern, as conformed text frames; see ``read_raw``."""
+    return dict(Feeds(spark, root, fmt, feeds, line_breaks))
 
 
 class Feeds(Mapping):
@@ -113,8 +117,8 @@ class Feeds(Mapping):
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 feeds: tuple[str, ...] = FEEDS):
-        self._spark, self._root, self._fmt = spark, root, fmt
+                 feeds: tuple[str, ...] = FEEDS, line_breaks: bool = True):
+        self._spark, self._root, self._fmt, self._line_breaks = spark, root, fmt, line_breaks
         self._names = tuple(feeds)
         self._opened: dict[str, DataFrame] = {}
 
@@ -122,7 +126,8 @@ class Feeds(Mapping):
         if feed not in self._names:
             raise KeyError(feed)
         if feed not in self._opened:
-            raw = read_raw(self._spark, feed_path(self._root, feed, self._fmt), feed, self._fmt)
+            raw = read_raw(self._spark, feed_path(self._root, feed, self._fmt), feed, self._fmt,
+                           self._line_breaks)
             self._opened[feed] = spread(raw, feed, parse_tasks(self._spark))
         return self._opened[feed]
 

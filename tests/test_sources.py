@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachlens.sources.raw import MissingColumnError, load_sources, read_raw
 from reachlens.sources.releases import publish_table
@@ -35,6 +36,24 @@ def test_csv_feed_reads_every_column_as_text(spark):
     assert len(rows["MR3"].merchant_name) == 320
 
 
+def test_large_csv_files_split_where_no_value_breaks_a_line(spark):
+    """An invented file of 2,000 merchants is read by several tasks, with the same rows."""
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "raw_merchants.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("merchant_id,merchant_name,merchant_category,region,city\n")
+        handle.writelines(f'MR{i},"Shop, {i}",travel,RM,Santiago\n' for i in range(2000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        whole = read_raw(spark, path, "raw_merchants", "csv")
+        split = read_raw(spark, path, "raw_merchants", "csv", line_breaks=False)
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert tasks[0] == 1 and tasks[1] > 1
+        assert sorted(whole.collect()) == sorted(split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_feed_missing_a_column_is_refused(spark):
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     path = os.path.join(folder, "raw_merchants.csv")
