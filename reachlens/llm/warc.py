@@ -32,12 +32,20 @@ HEADERS = {
 }
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
           "payload_digest string, payload_bytes bigint, payload binary")
+#: How a revisit record says that its payload equals the one it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
 PARTITION_BYTES = 128 << 20
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    """File system and path of an archive folder; ``s3a`` is another name of ``s3``."""
+    scheme, colon, rest = path.partition("://")
+    try:
+        return fs.FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else path)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"no archives at {path}: give an absolute path or a file, hdfs, s3, s3a, gs "
+                         "or abfss address") from error
 
 
 @dataclass
@@ -108,6 +116,7 @@ def record_bytes(row: dict, date: str) -> bytes:
     fields = [("WARC-Type", row["record_type"]), ("WARC-Record-ID", f"<{row['record_id']}>"),
               ("WARC-Date", date),
               ("WARC-Target-URI", row["target_uri"] and quote(row["target_uri"], safe="!#$%&'()*+,/:;=?@[]~")),
+              ("WARC-Profile", row["record_type"] == "revisit" and SAME_PAYLOAD),
               ("WARC-Refers-To", row["refers_to"] and f"<{row['refers_to']}>"),
               ("WARC-Payload-Digest", row["payload_digest"] and f"sha1:{row['payload_digest']}"),
               ("Content-Type", "application/http; msgtype=response"),

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -423,3 +424,10 @@ def test_archives_round_trip(spark, tmp_path):
     headers = (spark.read.format("warc").schema("record_id string, record_type string").load(folder)
                .where(F.col("record_type") == "revisit"))
     assert {r.record_id for r in headers.collect()} == {"urn:page:1", "urn:page:2"}
+    written = b"".join(file.read_bytes() for file in (tmp_path / "archive").glob("*.warc"))
+    assert written.count(b"\r\nWARC-Profile: http") == 2
+
+
+def test_archives_name_the_stores_they_can_use():
+    with pytest.raises(ValueError, match="no archives at dbfs:/corpus"):
+        warc.WarcReader("dbfs:/corpus", pa.schema([])).partitions()
