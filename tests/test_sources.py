@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reachlens.sources.raw import MissingColumnError, load_sources, read_raw
+from reachlens.sources.raw import MissingColumnError, load_sources, raw_schema, read_raw, spread
 from reachlens.sources.releases import publish_table
 from reachlens.sources.sinks import publish_view
 
@@ -54,6 +54,28 @@ def test_large_csv_files_split_where_no_value_breaks_a_line(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_large_feeds_are_parsed_by_more_tasks_not_larger_ones(spark):
+    """Invented merchants: twenty fit one task, 20,000 get more tasks than were asked for."""
+    sizes = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = []
+        for rows in (20, 20_000):
+            merchants = spark.range(0, rows, 1, 1).select(
+                *[F.col("id").cast("string").alias(c) for c in raw_schema("raw_merchants").fieldNames()])
+            dealt = spread(merchants, "raw_merchants", 2).select("merchant_id", F.spark_partition_id().alias("task"))
+            found = dealt.collect()
+            assert len({r.merchant_id for r in found}) == rows
+            tasks.append(len({r.task for r in found}))
+        assert tasks[0] == 1 and tasks[1] > 2
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+
+
 def test_csv_feed_missing_a_column_is_refused(spark):
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     path = os.path.join(folder, "raw_merchants.csv")
