@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from reachlens.operators.keyed import CounterTable, GroupTable, WinnerTable
 from reachlens.streaming.alerts import ConversionAlerts
-from reachlens.streaming.incremental import ConversionState
+from reachlens.streaming.incremental import ConversionState, HourlyVolume
 from test_golden import AS_OF, FEEDS, _frame
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
@@ -112,3 +112,32 @@ T3,C1,K1,M1,2026-05-26 01:00:00,400,CLP,3,reversed,purchase""")
     alerts.finish()
     assert {(r.campaign_id, r.customer_id, r.num_valid_3cuota_txn) for r in alerts.read().collect()} == {
         ("MAY", "C1", 2), ("MAY", "C2", 1), ("OVL", "C1", 2)}
+
+
+def _counted(spark, raw):
+    """A feed, and a counter of how many of its rows are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        reads.add(1)
+        return True
+
+    return raw.filter(seen(F.col(raw.columns[0]))), reads
+
+
+def test_a_batch_of_both_feeds_is_read_once(spark):
+    sources = {feed: _frame(spark, feed, text) for feed, text in FEEDS.items()}
+    state = ConversionState(spark, _folder(), sources, AS_OF)
+    events, event_reads = _counted(spark, sources["raw_campaign_events"])
+    transactions, transaction_reads = _counted(spark, sources["raw_transactions"])
+    state.apply(events, transactions, 1)
+    assert event_reads.value == sources["raw_campaign_events"].count()
+    assert transaction_reads.value == sources["raw_transactions"].count()
+
+
+def test_hourly_volume_reads_a_batch_once(spark):
+    raw = _frame(spark, "raw_transactions", FEEDS["raw_transactions"])
+    transactions, reads = _counted(spark, raw)
+    HourlyVolume(spark, _folder(), AS_OF).apply(transactions, 1)
+    assert reads.value == raw.count()
