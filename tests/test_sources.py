@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reachlens.sources.raw import MissingColumnError, load_sources, raw_schema, read_raw, spread
 from reachlens.sources.releases import publish_table
-from reachlens.sources.sinks import publish_view
+from reachlens.sources.sinks import publish_view, write_partitioned
 
 # An invented merchants file: a quoted name with an escaped quote and a comma,
 # an empty field, padding and a very long name.
@@ -92,3 +93,19 @@ def test_tables_and_views_round_trip(spark, data_root):
     assert stored.exceptAll(campaigns).isEmpty() and campaigns.exceptAll(stored).isEmpty()
     publish_view(stored, "raw_campaigns_view")
     assert spark.table("raw_campaigns_view").count() == campaigns.count()
+
+
+def test_days_with_a_single_row_are_written_by_many_tasks(spark):
+    """Invented rows: five busy days, and 100 later ones that hold one row each."""
+    busy = spark.range(5000).select("id", F.date_add(F.lit("2026-01-01"), (F.col("id") % 5).cast("int")).alias("day"))
+    rare = spark.range(100).select((F.col("id") + 5000).alias("id"),
+                                   F.date_add(F.lit("2090-01-01"), F.col("id").cast("int")).alias("day"))
+    folder = tempfile.mkdtemp(prefix="days-", dir="/tmp")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = write_partitioned(busy.unionByName(rare), folder, "day", unique_by=("id",))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert stored.count() == 5100 and stored.select("day").distinct().count() == 105
+    tasks = {os.path.basename(f)[:10] for f in glob.glob(f"{folder}/release-*/day=2090-*/part-*")}
+    assert len(tasks) > 2
