@@ -35,6 +35,23 @@ def test_timestamp_shapes(spark):
                    None, None, None, None, None, None, None, None]
 
 
+def test_zones_are_cut_off_and_odd_line_ends_are_no_times(spark):
+    values = ["2026-05-04 10:00:00Z", "2026-05-04T10:00+99:99", "\u30002026/05/04 10:00:00.5-0300\u00a0",
+              "2026-05-04 10:00:00\n", "2026-05-04 10:00:00Z\u2028", "2026-05-04\u0085", "2026-05-04 Z"]
+    ten = dt.datetime(2026, 5, 4, 10, 0)
+    assert _one(spark, C.safe_timestamp, values) == [
+        ten, ten, ten.replace(microsecond=500_000), ten, None, None, None]
+
+
+def test_plain_text_is_parsed_without_costly_steps(spark, capsys):
+    spark.range(1).select(F.col("id").cast("string").alias("v")).select(
+        C.clean("v").alias("text"), C.safe_timestamp("v").alias("time")).explain()
+    plan = capsys.readouterr().out
+    # replacing by a pattern took most of the time in which a feed was parsed
+    assert "regexp_replace" not in plan
+    assert "octet_length" in plan
+
+
 def test_campaign_dates_accept_only_plain_dates(spark):
     got = _one(spark, C.safe_date, ["2026-05-04", "2026/05/03", "por definir", None,
                                     "2026-05-04 10:00:00"])
