@@ -431,3 +431,14 @@ def test_archives_round_trip(spark, tmp_path):
 def test_archives_name_the_stores_they_can_use():
     with pytest.raises(ValueError, match="no archives at dbfs:/corpus"):
         warc.WarcReader("dbfs:/corpus", pa.schema([])).partitions()
+
+
+def test_packing_tokenizes_a_common_word_once_among_many_rare_ones(tokenizer_file, monkeypatch):
+    encoder = packing.WordEncoder(open(tokenizer_file, encoding="utf-8").read())
+    monkeypatch.setattr(packing, "CACHED_WORDS", 8)
+    tokenize, seen = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda text: seen.append(text) or tokenize(text))
+    ids = [encoder.encode(f"mp3 {n}a {n}b") for n in range(50)]
+    assert seen.count("mp3") == 1
+    assert len(encoder) + len(encoder.earlier) <= 12
+    assert ids == [tokenize(f"mp3 {n}a {n}b") for n in range(50)]
