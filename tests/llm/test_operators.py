@@ -442,3 +442,17 @@ def test_packing_tokenizes_a_common_word_once_among_many_rare_ones(tokenizer_fil
     assert seen.count("mp3") == 1
     assert len(encoder) + len(encoder.earlier) <= 12
     assert ids == [tokenize(f"mp3 {n}a {n}b") for n in range(50)]
+
+
+def test_packing_tokenizes_words_apart_from_their_marks_and_case(tokenizer_file, monkeypatch):
+    encoder = packing.WordEncoder(open(tokenizer_file, encoding="utf-8").read())
+    tokenize, seen = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda text: seen.append(text) or tokenize(text))
+    text = "Pear$$$ (PLUM) \u00c9t\u00e9$$$ pear"
+    assert encoder.encode(text) == tokenize(text)
+    assert sorted(seen) == ["$$$", "(", ")"]
+    # accents that join a letter only in lower case, two sigmas, contractions, symbols with case
+    letters = "aTHs'$_,\u0331\u030c\u0301\u03a3\u03c3\u03c2\u0130\u00df\u1e9e\u24b6\u2160\u01c5\uac00\u1100\u11617 \u00a0\u2028"
+    for _ in range(4000):
+        text = "".join(RNG.choice(letters) for _ in range(RNG.randint(1, 9)))
+        assert encoder.encode(text) == tokenize(text), ascii(text)
