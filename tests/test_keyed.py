@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from reachlens.operators.keyed import CounterTable, GroupTable, WinnerTable
 from reachlens.streaming.alerts import ConversionAlerts
-from reachlens.streaming.incremental import ConversionState, HourlyVolume
+from reachlens.streaming.incremental import ConversionState, HourlyVolume, StagedFeed
 from test_golden import AS_OF, FEEDS, _frame
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
@@ -114,6 +114,25 @@ T3,C1,K1,M1,2026-05-26 01:00:00,400,CLP,3,reversed,purchase""")
         ("MAY", "C1", 2), ("MAY", "C2", 1), ("OVL", "C1", 2)}
 
 
+def test_a_batch_changes_only_what_its_rows_replace(spark):
+    # invented purchases of one customer
+    staged = StagedFeed(spark, _folder(), "raw_transactions", AS_OF)
+    staged.merge(_frame(spark, "raw_transactions", """
+T1,C1,K1,M1,2026-05-10 10:00:00,100,CLP,3,approved,purchase
+T2,C1,K1,M1,2026-05-10 10:00:00,200,CLP,3,approved,purchase
+T3,C1,K1,M1,2026-05-10 10:00:00,300,CLP,3,approved,purchase
+T4,C1,K1,M1,2026-05-10 10:00:00,400,CLP,3,approved,purchase"""), 1)
+    staged.merge(_frame(spark, "raw_transactions", "T2,C1,K1,M1,2026-05-11 10:00:00,210,CLP,3,approved,purchase"), 2)
+    # T1 comes again unchanged, T2 gets a newer version, T3 an older one, T5 is new
+    winners = staged.winners(_frame(spark, "raw_transactions", """
+T1,C1,K1,M1,2026-05-10 10:00:00,100,CLP,3,approved,purchase
+T2,C1,K1,M1,2026-05-12 10:00:00,220,CLP,3,approved,purchase
+T3,C1,K1,M1,2026-05-09 10:00:00,310,CLP,3,approved,purchase
+T5,C1,K1,M1,2026-05-10 10:00:00,500,CLP,3,approved,purchase"""))
+    assert {(r.transaction_id, int(r.amount), r.change) for r in staged.changes(winners).collect()} == {
+        ("T2", 210, -1), ("T2", 220, 1), ("T5", 500, 1)}
+
+
 def _counted(spark, raw):
     """A feed, and a counter of how many of its rows are read."""
     reads = spark.sparkContext.accumulator(0)
